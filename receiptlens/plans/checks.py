@@ -20,6 +20,7 @@ from receiptlens.functions.columns import (
 )
 from receiptlens.operators import quality as Q
 from receiptlens.operators.model import ReceiptModel
+from receiptlens.operators.ranking import cumulative_counts, quantile_position, value_at_position
 from receiptlens.sources.feeds import FeedPaths, read_brands, read_receipts, read_users
 
 # The thirteen audit checks -------------------------------------------------
@@ -393,3 +394,38 @@ def run_dq_raw_duplicate_documents(spark, feed_dir):
         }
     )
 
+
+
+def dq_spend_outliers(receipts: DataFrame, k: float = 5.0) -> DataFrame:
+    """Receipts whose total deviates from their status's lower median by more than k MADs.
+
+    Medians come from exact cumulative counts over distinct values, so a large
+    status is never sorted or buffered in one task.
+    """
+    rows = receipts.where(F.col("totalSpent").isNotNull()).select(
+        "id", F.col("rewardsReceiptStatus").alias("status"), F.col("totalSpent").alias("total_spent")
+    ).distinct()
+    half = quantile_position(0.5)
+    ranked = cumulative_counts(rows, ["status"], "total_spent")
+    median = value_at_position(ranked, ["status"], half, "median_spent").drop("group_n")
+    dev = rows.join(median, "status", "left").withColumn(
+        "deviation", F.abs(F.col("total_spent") - F.col("median_spent"))
+    )
+    mad = value_at_position(
+        cumulative_counts(dev.select("status", "deviation"), ["status"], "deviation"),
+        ["status"], half, "mad",
+    ).drop("group_n")
+    scored = dev.join(mad, "status", "left")
+    return scored.where(
+        (F.col("mad") > 0) & (F.col("deviation") > F.lit(k) * F.col("mad"))
+    ).select(
+        "id",
+        F.col("status").alias("rewards_receipt_status"),
+        "total_spent",
+        F.col("median_spent").cast("decimal(18,2)").alias("median_spent"),
+        F.col("mad").cast("decimal(18,2)").alias("mad"),
+    )
+
+
+def run_dq_spend_outliers(spark, feed_dir):
+    return dq_spend_outliers(_model(spark, feed_dir).receipts)

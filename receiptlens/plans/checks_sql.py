@@ -186,3 +186,30 @@ SELECT feed, raw_rows, distinct_rows, raw_rows - distinct_rows AS repeated_rows,
                            GROUP BY 1 HAVING count(*) > 1))
 )"""
 )
+
+DQ_SPEND_OUTLIERS_SQL = with_model(
+    """
+SELECT d.id, d.status AS rewards_receipt_status, d.total_spent,
+  CAST(d.median_spent AS DECIMAL(18,2)) AS median_spent, CAST(m.mad AS DECIMAL(18,2)) AS mad
+FROM dev d JOIN mads m USING (status)
+WHERE m.mad > 0 AND d.deviation > 5 * m.mad""",
+    """
+rows AS (
+  SELECT DISTINCT id, rewardsReceiptStatus AS status, totalSpent AS total_spent
+  FROM receipts WHERE totalSpent IS NOT NULL
+),
+ord AS (
+  SELECT status, total_spent, row_number() OVER (PARTITION BY status ORDER BY total_spent) AS rn,
+    count(*) OVER (PARTITION BY status) AS n FROM rows
+),
+medians AS (SELECT status, total_spent AS median_spent FROM ord WHERE rn = greatest(1, ceil(0.5 * n))),
+dev AS (
+  SELECT r.*, m.median_spent, abs(r.total_spent - m.median_spent) AS deviation
+  FROM rows r JOIN medians m ON r.status IS NOT DISTINCT FROM m.status
+),
+dord AS (
+  SELECT status, deviation, row_number() OVER (PARTITION BY status ORDER BY deviation) AS rn,
+    count(*) OVER (PARTITION BY status) AS n FROM dev
+),
+mads AS (SELECT status, deviation AS mad FROM dord WHERE rn = greatest(1, ceil(0.5 * n)))""",
+)
