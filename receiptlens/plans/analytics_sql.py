@@ -9,7 +9,10 @@ _CURRENT = """
 cur AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY modifyDate DESC NULLS LAST,
-      rewardsReceiptStatus DESC NULLS LAST, dateScanned DESC NULLS LAST) AS rn
+      rewardsReceiptStatus DESC NULLS LAST, dateScanned DESC NULLS LAST,
+      userId NULLS LAST, totalSpent NULLS LAST, createdDate NULLS LAST,
+      finishedDate NULLS LAST, pointsAwardedDate NULLS LAST, purchaseDate NULLS LAST,
+      pointsEarned NULLS LAST, bonusPointsEarned NULLS LAST, purchasedItemCount NULLS LAST) AS rn
     FROM receipts)
   WHERE rn = 1
 )"""
@@ -24,7 +27,8 @@ LATEST_USER_VERSIONS_SQL = with_model(
     """
 SELECT id, createdDate, lastLogin, active, role, signUpSource, state FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY lastLogin DESC NULLS LAST,
-    createdDate ASC NULLS LAST, state ASC NULLS LAST, signUpSource ASC NULLS LAST) AS rn
+    createdDate ASC NULLS LAST, state ASC NULLS LAST, signUpSource ASC NULLS LAST,
+    active ASC NULLS LAST, role ASC NULLS LAST) AS rn
   FROM users)
 WHERE rn = 1"""
 )
