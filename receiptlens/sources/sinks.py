@@ -114,8 +114,11 @@ def committed_parts(spark: SparkSession, table_dir: str) -> dict[str, str]:
     return {r["part"]: r["first"]["path"] for r in firsts.collect()}
 
 
-def read_parts(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """Union of all committed parts of an append-only table (empty if none)."""
+def read_parts(spark: SparkSession, table_dir: str, schema: T.StructType | str) -> DataFrame:
+    """Union of all committed parts of an append-only table (empty if none).
+
+    ``schema`` is a StructType or a DDL string such as ``"id string, n bigint"``.
+    """
     paths = sorted(committed_parts(spark, table_dir).values())
     if not paths:
         return spark.createDataFrame([], schema)
