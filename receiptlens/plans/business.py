@@ -43,8 +43,24 @@ def monthly_brand_receipt_counts(receipts: DataFrame, items: DataFrame) -> DataF
     )
 
 
-def _latest_month(counts: DataFrame) -> Column:
-    return counts.agg(F.max("month")).scalar()
+def in_latest_months(counts: DataFrame, back: int = 0) -> DataFrame:
+    """Rows of ``counts`` in its latest month and the ``back`` calendar months before it.
+
+    The latest month is a one-row aggregate of ``counts`` itself, exploded to
+    the wanted months and broadcast (its size is fixed) into an equi-join on
+    month. Because both sides read the same ``counts`` plan, Spark computes it
+    once and reuses its shuffle output; a filter on a scalar subquery would
+    instead be pushed into the scan and force a second full pass.
+    Adds ``months_back`` (0 for the latest month).
+    """
+    latest = counts.agg(F.max("month").alias("__latest"))
+    wanted = latest.select(
+        F.explode(
+            F.array(*[F.struct(F.add_months("__latest", -i).alias("month"), F.lit(i).alias("months_back"))
+                      for i in range(back + 1)])
+        ).alias("w")
+    ).select("w.month", "w.months_back")
+    return counts.join(F.broadcast(wanted), "month")
 
 
 def top_brands_latest_month(receipts: DataFrame, items: DataFrame, k: int = 5) -> DataFrame:
@@ -52,8 +68,7 @@ def top_brands_latest_month(receipts: DataFrame, items: DataFrame, k: int = 5) -
 
     Ties are broken by brand code ascending, so the answer is deterministic.
     """
-    counts = monthly_brand_receipt_counts(receipts, items)
-    latest = counts.where(F.col("month") == _latest_month(counts))
+    latest = in_latest_months(monthly_brand_receipt_counts(receipts, items))
     return (
         latest.orderBy(F.desc("receipt_count"), F.asc_nulls_last("brand_code"))
         .limit(k)
@@ -73,17 +88,14 @@ def brand_rank_vs_prior_month(receipts: DataFrame, items: DataFrame, k: int = 5)
     The previous month is the calendar month before the latest, even if empty;
     ranks there are among all codes of that month.
     """
-    counts = monthly_brand_receipt_counts(receipts, items)
-    latest = _latest_month(counts)
-    previous = F.add_months(latest, -1)
-    two = counts.where((F.col("month") == latest) | (F.col("month") == previous))
+    two = in_latest_months(monthly_brand_receipt_counts(receipts, items), back=1)
     ranked = two.withColumn("rank", rank_within("month", "receipt_count"))
-    recent = ranked.where((F.col("month") == latest) & (F.col("rank") <= k)).select(
+    recent = ranked.where((F.col("months_back") == 0) & (F.col("rank") <= k)).select(
         "brand_code",
         F.col("receipt_count").alias("recent_receipt_count"),
         F.col("rank").alias("recent_rank"),
     )
-    prior = ranked.where(F.col("month") == previous).select(
+    prior = ranked.where(F.col("months_back") == 1).select(
         "brand_code",
         F.col("receipt_count").alias("previous_receipt_count"),
         F.col("rank").alias("previous_rank"),
