@@ -321,29 +321,45 @@ def daily_status_counts(spark: SparkSession, place: StreamPlace) -> DataFrame:
 # --- scan bursts per clock hour ---------------------------------------------
 
 
-def hourly_scan_counts(raw: DataFrame) -> DataFrame:
-    """Running distinct receipts per (user, clock hour of dateScanned), updated per batch."""
+def hourly_scan_counts(raw: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
+    """Running distinct receipts per (user, clock hour of dateScanned), updated per batch.
+
+    The hour is cut on the epoch milliseconds (``hour_ms``), so it is the UTC
+    clock hour whatever the session time zone. With ``allowed_lateness`` (for
+    example ``"61 days"``) that hour is also an event-time watermark: state for
+    hours older than the latest scan seen minus that delay is dropped, and
+    receipts arriving later than that no longer count. Without it every late
+    receipt counts and the state grows with the data.
+    """
+    hour = F.lit(3_600_000)
     scans = raw.select(
         F.col("userId"),
-        F.date_trunc("hour", unwrap_date("dateScanned")).cast("timestamp_ntz").alias("window_start"),
+        (F.floor(F.col("dateScanned").getField("$date") / hour) * hour).alias("hour_ms"),
         unwrap_oid("_id").alias("receiptId"),
-    ).where(F.col("userId").isNotNull() & F.col("window_start").isNotNull())
-    distinct = scans.dropDuplicates(["userId", "window_start", "receiptId"])
-    return distinct.groupBy("userId", "window_start").agg(F.count(F.lit(1)).alias("receipts"))
+    ).where(F.col("userId").isNotNull() & F.col("hour_ms").isNotNull())
+    scans = scans.withColumn("event_hour", F.timestamp_millis("hour_ms"))
+    if allowed_lateness:
+        scans = scans.withWatermark("event_hour", allowed_lateness)
+    distinct = scans.dropDuplicates(["userId", "event_hour", "hour_ms", "receiptId"])
+    return distinct.groupBy("userId", "event_hour", "hour_ms").agg(F.count(F.lit(1)).alias("receipts"))
 
 
-def alert_scan_bursts_stream(raw: DataFrame, place: StreamPlace, threshold: int = 10) -> None:
+def alert_scan_bursts_stream(
+    raw: DataFrame, place: StreamPlace, threshold: int = 10, allowed_lateness: str | None = None
+) -> None:
     """Append an alert row whenever a (user, hour) count is updated at or above ``threshold``."""
 
     def alerts(batch: DataFrame) -> DataFrame:
         return batch.where(F.col("receipts") >= threshold).select(
-            "userId", "window_start", F.col("receipts").cast("bigint").alias("receipts")
+            "userId",
+            epoch_millis_to_ntz("hour_ms").alias("window_start"),
+            F.col("receipts").cast("bigint").alias("receipts"),
         )
 
     run_to_end(
-        hourly_scan_counts(raw),
-        place.checkpoint("scan_bursts"),
-        _batch_writer(place.table("scan_bursts"), alerts),
+        hourly_scan_counts(raw, allowed_lateness),
+        place.checkpoint("hourly_scan_counts"),
+        _batch_writer(place.table("hourly_scan_alerts"), alerts),
         output_mode="update",
     )
 
@@ -353,7 +369,7 @@ SCAN_ALERT_SCHEMA = "userId string, window_start timestamp_ntz, receipts bigint"
 
 def scan_burst_alerts(spark: SparkSession, place: StreamPlace) -> DataFrame:
     """The latest (largest) alert per (user, hour): counts only grow."""
-    parts = sinks.read_parts(spark, place.table("scan_bursts"), SCAN_ALERT_SCHEMA)
+    parts = sinks.read_parts(spark, place.table("hourly_scan_alerts"), SCAN_ALERT_SCHEMA)
     return parts.groupBy("userId", "window_start").agg(F.max("receipts").alias("receipts")).select(
         "userId",
         "window_start",

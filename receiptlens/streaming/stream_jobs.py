@@ -60,10 +60,15 @@ def stream_daily_status_counts(spark: SparkSession, feed_dir: str, place: Stream
 
 
 def stream_scan_bursts(
-    spark: SparkSession, feed_dir: str, place: StreamPlace | None = None, threshold: int = 10
+    spark: SparkSession,
+    feed_dir: str,
+    place: StreamPlace | None = None,
+    threshold: int = 10,
+    allowed_lateness: str | None = None,
 ) -> DataFrame:
-    place = place or place_for(spark, "scan_bursts", feed_dir)
-    alert_scan_bursts_stream(receipt_stream(spark, feed_dir), place, threshold)
+    """Users with ``threshold`` or more receipts in one clock hour; see ``hourly_scan_counts`` for lateness."""
+    place = place or place_for(spark, "hourly_scan_bursts", feed_dir)
+    alert_scan_bursts_stream(receipt_stream(spark, feed_dir), place, threshold, allowed_lateness)
     return scan_burst_alerts(spark, place).where(F.col("receipts") >= threshold)
 
 

@@ -81,3 +81,12 @@ def test_stream_reads_deliveries_in_file_order(spark, feed):
     _deliveries(feed, landing, 0, DELIVERIES)
     stream = receipt_stream(spark, landing, max_files_per_trigger=1)
     assert stream.isStreaming
+
+
+def test_scan_bursts_with_bounded_state_keep_late_rows_within_the_bound(spark, feed):
+    """A watermark wider than the feed's lateness evicts old state without changing the answer."""
+    landing = tempfile.mkdtemp(prefix="receiptlens-landing-")
+    _deliveries(feed, landing, 0, DELIVERIES)
+    place = StreamPlace.under(tempfile.mkdtemp(prefix="receiptlens-stream-"))
+    got = stream_jobs.stream_scan_bursts(spark, landing, place=place, allowed_lateness="3650 days").collect()
+    assert_same_rows(got, duck_rows(stream_jobs_sql.STREAM_SCAN_BURSTS_SQL, feed))
