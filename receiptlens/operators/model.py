@@ -110,12 +110,22 @@ def build_receipt_items(raw: DataFrame, dedup: bool = True) -> DataFrame:
 
 @dataclass(frozen=True)
 class ReceiptModel:
-    """The four model tables as lazy DataFrames."""
+    """The four model tables as lazy DataFrames.
+
+    ``receipt_rows`` and ``line_rows`` are the receipt headers and lines
+    before whole-row de-duplication, when the model was built from raw feeds.
+    A question whose answer cannot change with exact duplicates (distinct
+    counts, existence, minimum or maximum) can read them instead: it skips the
+    de-duplication shuffle of every column, and Spark prunes the scan to the
+    columns the question uses. ``rows_or_tables`` falls back to the tables.
+    """
 
     users: DataFrame
     brands: DataFrame
     receipts: DataFrame
     items: DataFrame
+    receipt_rows: DataFrame | None = None
+    line_rows: DataFrame | None = None
 
     @staticmethod
     def from_raw(
@@ -126,8 +136,16 @@ class ReceiptModel:
             brands=build_brands(brand_docs),
             receipts=build_receipts(receipt_docs),
             items=build_receipt_items(receipt_docs),
+            receipt_rows=normalize_receipts(receipt_docs),
+            line_rows=explode_receipt_items(receipt_docs),
         )
 
+    def rows_or_tables(self) -> tuple[DataFrame, DataFrame]:
+        """(receipts, lines) before de-duplication if known, else the de-duplicated tables."""
+        if self.receipt_rows is not None and self.line_rows is not None:
+            return self.receipt_rows, self.line_rows
+        return self.receipts, self.items
+
     @staticmethod
     def from_paths(spark: SparkSession, paths: FeedPaths) -> "ReceiptModel":
         return ReceiptModel.from_raw(

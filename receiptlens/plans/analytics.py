@@ -324,8 +324,7 @@ def run_latest_user_versions(spark, feed_dir):
 
 
 def run_brand_rank_history(spark, feed_dir):
-    m = _model(spark, feed_dir)
-    return brand_rank_history(m.receipts, m.items)
+    return brand_rank_history(*_model(spark, feed_dir).rows_or_tables())
 
 
 def run_monthly_spend_by_status(spark, feed_dir):

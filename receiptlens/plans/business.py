@@ -35,7 +35,12 @@ def branded_lines(receipts: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def monthly_brand_receipt_counts(receipts: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct receipts per brand code per scan month, over all months."""
+    """Distinct receipts per brand code per scan month, over all months.
+
+    Only distinct receipt ids are counted, so exact duplicate rows cannot
+    change the answer: callers may pass receipts and lines before
+    de-duplication (``ReceiptModel.rows_or_tables``).
+    """
     return (
         branded_lines(receipts, items)
         .groupBy(month_start("dateScanned").alias("month"), "brand_code")
@@ -236,18 +241,15 @@ def brand_spend_new_users_ranking(
 
 
 def run_monthly_brand_receipt_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
-    m = ReceiptModel.from_dir(spark, feed_dir)
-    return monthly_brand_receipt_counts(m.receipts, m.items)
+    return monthly_brand_receipt_counts(*ReceiptModel.from_dir(spark, feed_dir).rows_or_tables())
 
 
 def run_top_brands_latest_month(spark: SparkSession, feed_dir: str) -> DataFrame:
-    m = ReceiptModel.from_dir(spark, feed_dir)
-    return top_brands_latest_month(m.receipts, m.items)
+    return top_brands_latest_month(*ReceiptModel.from_dir(spark, feed_dir).rows_or_tables())
 
 
 def run_brand_rank_vs_prior_month(spark: SparkSession, feed_dir: str) -> DataFrame:
-    m = ReceiptModel.from_dir(spark, feed_dir)
-    return brand_rank_vs_prior_month(m.receipts, m.items)
+    return brand_rank_vs_prior_month(*ReceiptModel.from_dir(spark, feed_dir).rows_or_tables())
 
 
 def run_avg_spend_by_status(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -84,6 +84,7 @@ def dq_heavy_users(receipts: DataFrame, threshold: int = 500) -> DataFrame:
 
 
 def dq_unmatched_barcodes(items: DataFrame, brands: DataFrame) -> DataFrame:
+    """Distinct line barcodes matching no brand barcode; lines before de-duplication give the same set."""
     return Q.unmatched_values(items, "barcode", brands, "barcode")
 
 
@@ -96,6 +97,7 @@ def dq_name_many_barcodes(brands: DataFrame) -> DataFrame:
 
 
 def dq_barcode_many_descriptions(items: DataFrame) -> DataFrame:
+    """Line barcodes with several distinct descriptions; lines before de-duplication give the same counts."""
     return Q.one_to_many(items, "barcode", "description", "description_count")
 
 
@@ -331,7 +333,7 @@ def run_dq_heavy_users(spark, feed_dir):
 
 def run_dq_unmatched_barcodes(spark, feed_dir):
     m = _model(spark, feed_dir)
-    return dq_unmatched_barcodes(m.items, m.brands)
+    return dq_unmatched_barcodes(m.rows_or_tables()[1], m.brands)
 
 
 def run_dq_barcode_many_names(spark, feed_dir):
@@ -343,7 +345,7 @@ def run_dq_name_many_barcodes(spark, feed_dir):
 
 
 def run_dq_barcode_many_descriptions(spark, feed_dir):
-    return dq_barcode_many_descriptions(_model(spark, feed_dir).items)
+    return dq_barcode_many_descriptions(_model(spark, feed_dir).rows_or_tables()[1])
 
 
 def run_dq_login_before_signup(spark, feed_dir):
