@@ -115,7 +115,7 @@ class ReceiptModel:
     ``receipt_rows`` and ``line_rows`` are the receipt headers and lines
     before whole-row de-duplication, when the model was built from raw feeds.
     A question whose answer cannot change with exact duplicates (distinct
-    counts, existence, minimum or maximum) can read them instead: it skips the
+    counts, existence, minimum or maximum, one pick per id) can read them instead: it skips the
     de-duplication shuffle of every column, and Spark prunes the scan to the
     columns the question uses. ``rows_or_tables`` falls back to the tables.
     """
