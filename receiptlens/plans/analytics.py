@@ -16,9 +16,10 @@ from receiptlens.operators.model import ReceiptModel
 from receiptlens.operators.ranking import cumulative_counts, quantile_position, value_at_position
 from receiptlens.operators.sessions import sessions, sliding_window_peaks
 from receiptlens.operators.versions import latest_receipt_versions, latest_user_versions
-from receiptlens.plans.business import monthly_brand_receipt_counts, rank_within
+from receiptlens.plans.business import branded_lines, monthly_brand_receipt_counts, rank_within
 
 RFM_AS_OF = "2021-03-02 00:00:00"
+CHURN_QUIET_MONTHS = 3
 
 LATEST_RECEIPT_COLUMNS = (
     "id", "userId", "rewardsReceiptStatus", "totalSpent",
@@ -128,6 +129,112 @@ def new_vs_returning_users_monthly(receipts: DataFrame) -> DataFrame:
     )
 
 
+def brand_share_shift(receipts: DataFrame, items: DataFrame) -> DataFrame:
+    """Each brand code's share of its scan month's branded receipts beside its
+    share the calendar month before, to spot codes gaining or losing ground.
+
+    A branded receipt has at least one branded line; one receipt may carry
+    several codes, so the shares of a month can add up to more than 1. A code
+    seen only in the month before appears with ``receipt_count`` 0, so a code
+    that vanishes shows as a loss. ``previous_*`` and ``share_change`` are null
+    when the month before has no branded receipts.
+
+    Counts and month totals are distinct counts, so exact duplicate rows cannot
+    change the answer, and a hot code is spread over tasks by the receipt id in
+    the distinct step. The month before reuses the counts' shuffle output; the
+    joins after the counts run on aggregates of one row per (month, code) or
+    per month.
+    """
+    counts = monthly_brand_receipt_counts(receipts, items)
+    totals = (
+        branded_lines(receipts, items)
+        .groupBy(month_start("dateScanned").alias("month"))
+        .agg(F.count_distinct("receiptId").alias("branded_receipts"))
+    )
+    previous = counts.select(
+        F.add_months("month", 1).alias("month"),
+        "brand_code",
+        F.col("receipt_count").alias("__previous_count"),
+    )
+    previous_totals = totals.select(
+        F.add_months("month", 1).alias("month"),
+        F.col("branded_receipts").alias("previous_branded_receipts"),
+    )
+    cells = (
+        counts.join(previous, ["month", "brand_code"], "full")
+        .join(totals, "month")
+        .join(previous_totals, "month", "left")
+    )
+    has_previous = F.col("previous_branded_receipts").isNotNull()
+    count = F.coalesce("receipt_count", F.lit(0).cast("long"))
+    previous_count = F.when(has_previous, F.coalesce("__previous_count", F.lit(0).cast("long")))
+    share = safe_ratio(count, F.col("branded_receipts"))
+    previous_share = safe_ratio(previous_count, F.col("previous_branded_receipts"))
+    return cells.select(
+        "month",
+        "brand_code",
+        count.alias("receipt_count"),
+        "branded_receipts",
+        share.alias("share"),
+        previous_count.alias("previous_receipt_count"),
+        "previous_branded_receipts",
+        previous_share.alias("previous_share"),
+        (share - previous_share).alias("share_change"),
+    )
+
+
+def user_churn_monthly(
+    receipts: DataFrame, users: DataFrame, quiet_months: int = CHURN_QUIET_MONTHS
+) -> DataFrame:
+    """Per scan month and sign-up source: users who scanned that month, and how
+    many of them scan nothing in the following ``quiet_months`` calendar months.
+
+    Activity comes from the current version of each receipt; the sign-up source
+    from the current version of each user (null for users without a user
+    document). Only months whose whole follow-up lies within the data, up to
+    the last scan month, are reported, since later months cannot yet show churn.
+
+    A user's activity is first reduced to distinct (user, month) pairs, so even
+    the heaviest user contributes one row per active month. The next active
+    month comes from a window over those pairs, partitioned by user like the
+    join before it, so it adds no shuffle. The cut-off month is a one-row
+    aggregate joined to the per-(month, source) result, not to the rows.
+    """
+    user_months = (
+        current_receipts(receipts)
+        .where(F.col("userId").isNotNull() & F.col("dateScanned").isNotNull())
+        .select("userId", month_start("dateScanned").alias("month"))
+        .distinct()
+    )
+    sources = latest_user_versions(users).select(
+        F.col("id").alias("userId"), F.col("signUpSource").alias("sign_up_source")
+    )
+    next_month = F.lead("month").over(Window.partitionBy("userId").orderBy("month"))
+    churned = F.col("next_month").isNull() | (
+        F.col("next_month") > F.add_months("month", quiet_months)
+    )
+    per_cell = (
+        user_months.join(sources, "userId", "left")
+        .withColumn("next_month", next_month)
+        .groupBy("month", "sign_up_source")
+        .agg(
+            F.count(F.lit(1)).alias("active_users"),
+            F.count_if(churned).alias("churned_users"),
+        )
+    )
+    last = user_months.agg(F.max("month").alias("__last_month"))
+    observed = per_cell.join(
+        F.broadcast(last), F.add_months("month", quiet_months) <= F.col("__last_month")
+    )
+    return observed.select(
+        "month",
+        "sign_up_source",
+        "active_users",
+        "churned_users",
+        safe_ratio(F.col("churned_users"), F.col("active_users")).alias("churn_rate"),
+    )
+
+
 def daily_scan_counts(receipts: DataFrame) -> DataFrame:
     return (
         current_receipts(receipts)
@@ -384,3 +491,12 @@ def run_scan_bursts(spark, feed_dir):
 
 def run_user_rfm_segments(spark, feed_dir):
     return user_rfm_segments(_receipt_rows(spark, feed_dir))
+
+
+def run_brand_share_shift(spark, feed_dir):
+    return brand_share_shift(*_model(spark, feed_dir).rows_or_tables())
+
+
+def run_user_churn_monthly(spark, feed_dir):
+    m = _model(spark, feed_dir)
+    return user_churn_monthly(m.rows_or_tables()[0], m.users)

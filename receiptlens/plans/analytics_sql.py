@@ -220,3 +220,61 @@ FROM (
   GROUP BY userId)""",
     _CURRENT,
 )
+
+BRAND_SHARE_SHIFT_SQL = with_model(
+    """
+SELECT c.month, c.brand_code, coalesce(c.receipt_count, 0) AS receipt_count, t.branded_receipts,
+  CAST(coalesce(c.receipt_count, 0) AS DOUBLE) / t.branded_receipts AS share,
+  CASE WHEN pt.branded_receipts IS NOT NULL THEN coalesce(c.previous_count, 0) END
+    AS previous_receipt_count,
+  pt.branded_receipts AS previous_branded_receipts,
+  CAST(coalesce(c.previous_count, 0) AS DOUBLE) / pt.branded_receipts AS previous_share,
+  CAST(coalesce(c.receipt_count, 0) AS DOUBLE) / t.branded_receipts
+    - CAST(coalesce(c.previous_count, 0) AS DOUBLE) / pt.branded_receipts AS share_change
+FROM cells c
+JOIN totals t ON t.month = c.month
+LEFT JOIN totals pt ON pt.month = CAST(c.month - INTERVAL 1 MONTH AS DATE)""",
+    _BRANDED
+    + """,
+totals AS (
+  SELECT CAST(date_trunc('month', dateScanned) AS DATE) AS month,
+    COUNT(DISTINCT receiptId) AS branded_receipts
+  FROM branded GROUP BY 1
+),
+cells AS (
+  SELECT coalesce(cur.month, CAST(prev.month + INTERVAL 1 MONTH AS DATE)) AS month,
+    coalesce(cur.brand_code, prev.brand_code) AS brand_code,
+    cur.receipt_count, prev.receipt_count AS previous_count
+  FROM monthly cur FULL OUTER JOIN monthly prev
+    ON prev.brand_code = cur.brand_code AND cur.month = CAST(prev.month + INTERVAL 1 MONTH AS DATE)
+)""",
+)
+
+USER_CHURN_MONTHLY_SQL = with_model(
+    """
+SELECT month, sign_up_source, count(*) AS active_users,
+  count(*) FILTER (WHERE next_month IS NULL OR next_month > month + INTERVAL 3 MONTH) AS churned_users,
+  CAST(count(*) FILTER (WHERE next_month IS NULL OR next_month > month + INTERVAL 3 MONTH) AS DOUBLE)
+    / count(*) AS churn_rate
+FROM flagged
+WHERE month + INTERVAL 3 MONTH <= (SELECT max(month) FROM um)
+GROUP BY 1, 2""",
+    _CURRENT
+    + """,
+um AS (
+  SELECT DISTINCT userId, CAST(date_trunc('month', dateScanned) AS DATE) AS month
+  FROM cur WHERE userId IS NOT NULL AND dateScanned IS NOT NULL
+),
+lu AS (
+  SELECT id, signUpSource FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY lastLogin DESC NULLS LAST,
+      createdDate ASC NULLS LAST, state ASC NULLS LAST, signUpSource ASC NULLS LAST) AS rn
+    FROM users)
+  WHERE rn = 1
+),
+flagged AS (
+  SELECT um.month, lu.signUpSource AS sign_up_source,
+    lead(um.month) OVER (PARTITION BY um.userId ORDER BY um.month) AS next_month
+  FROM um LEFT JOIN lu ON lu.id = um.userId
+)""",
+)
