@@ -235,6 +235,56 @@ def user_churn_monthly(
     )
 
 
+def receipt_resubmissions(receipts: DataFrame) -> DataFrame:
+    """Receipt versions whose status or total differs from the version before,
+    with the minutes between the two, to audit how reviews change receipts.
+
+    A version is a distinct (id, modifyDate, status, total); versions without a
+    modifyDate cannot be placed in time and are left out. Versions are ordered
+    by modifyDate, then status and total ascending with nulls first, so two
+    versions stamped at the same moment that disagree are reported with 0
+    minutes between them. Nulls compare as values: a total that turns null is
+    a change.
+
+    The distinct step drops re-delivered copies map-side before the shuffle,
+    so the per-receipt window holds only genuinely different versions.
+    """
+    versions = (
+        receipts.where(F.col("modifyDate").isNotNull())
+        .select(
+            F.col("id").alias("receipt_id"),
+            F.col("modifyDate").alias("modify_date"),
+            F.col("rewardsReceiptStatus").alias("status"),
+            F.col("totalSpent").alias("total"),
+        )
+        .distinct()
+    )
+    w = Window.partitionBy("receipt_id").orderBy(
+        F.asc("modify_date"), F.asc_nulls_first("status"), F.asc_nulls_first("total")
+    )
+    paired = versions.select(
+        "*",
+        F.lag("modify_date").over(w).alias("previous_modify_date"),
+        F.lag("status").over(w).alias("previous_status"),
+        F.lag("total").over(w).alias("previous_total"),
+        F.row_number().over(w).alias("__n"),
+    )
+    status_changed = ~F.col("status").eqNullSafe(F.col("previous_status"))
+    total_changed = ~F.col("total").eqNullSafe(F.col("previous_total"))
+    return paired.where((F.col("__n") > 1) & (status_changed | total_changed)).select(
+        "receipt_id",
+        "previous_modify_date",
+        "modify_date",
+        minutes_between("previous_modify_date", "modify_date").alias("minutes_between_versions"),
+        "previous_status",
+        "status",
+        "previous_total",
+        "total",
+        status_changed.alias("status_changed"),
+        total_changed.alias("total_changed"),
+    )
+
+
 def daily_scan_counts(receipts: DataFrame) -> DataFrame:
     return (
         current_receipts(receipts)
@@ -500,3 +550,7 @@ def run_brand_share_shift(spark, feed_dir):
 def run_user_churn_monthly(spark, feed_dir):
     m = _model(spark, feed_dir)
     return user_churn_monthly(m.rows_or_tables()[0], m.users)
+
+
+def run_receipt_resubmissions(spark, feed_dir):
+    return receipt_resubmissions(_receipt_rows(spark, feed_dir))

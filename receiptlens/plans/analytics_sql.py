@@ -278,3 +278,26 @@ flagged AS (
   FROM um LEFT JOIN lu ON lu.id = um.userId
 )""",
 )
+
+RECEIPT_RESUBMISSIONS_SQL = with_model(
+    """
+SELECT receipt_id, previous_modify_date, modify_date,
+  date_diff('microsecond', previous_modify_date, modify_date) / 60000000.0 AS minutes_between_versions,
+  previous_status, status, previous_total, total,
+  status IS DISTINCT FROM previous_status AS status_changed,
+  total IS DISTINCT FROM previous_total AS total_changed
+FROM paired
+WHERE n > 1 AND (status IS DISTINCT FROM previous_status OR total IS DISTINCT FROM previous_total)""",
+    """
+versions AS (
+  SELECT DISTINCT id AS receipt_id, modifyDate AS modify_date, rewardsReceiptStatus AS status,
+    totalSpent AS total
+  FROM receipts WHERE modifyDate IS NOT NULL
+),
+paired AS (
+  SELECT *, lag(modify_date) OVER w AS previous_modify_date, lag(status) OVER w AS previous_status,
+    lag(total) OVER w AS previous_total, row_number() OVER w AS n
+  FROM versions
+  WINDOW w AS (PARTITION BY receipt_id ORDER BY modify_date, status NULLS FIRST, total NULLS FIRST)
+)""",
+)

@@ -1,10 +1,10 @@
-"""Brand share shifts and user churn on small rows built here, odd rows included."""
+"""Brand share shifts, user churn and receipt resubmissions on small rows built here, odd rows included."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from receiptlens.plans.analytics import brand_share_shift, user_churn_monthly
+from receiptlens.plans.analytics import brand_share_shift, receipt_resubmissions, user_churn_monthly
 
 
 def _d(month: int, day: int = 5) -> dt.datetime:
@@ -83,3 +83,31 @@ def test_user_churn_uses_current_versions_and_skips_open_months(spark):
         (2, "Apple"): (1, 1, 1.0),
         (2, None): (1, 1, 1.0),
     }
+
+
+def test_receipt_resubmissions_report_changed_versions_only(spark):
+    receipts = spark.createDataFrame(
+        [
+            ("r1", _d(1, 1), "SUBMITTED", "5.00"),
+            ("r1", _d(1, 1), "SUBMITTED", "5.00"),  # re-delivered copy
+            ("r1", _d(1, 2), "FINISHED", "5.00"),
+            ("r1", _d(1, 3), "FINISHED", "5.00"),  # no change
+            ("r1", _d(1, 4), "FINISHED", None),  # total removed
+            ("r2", _d(2, 1), "REJECTED", "1.00"),
+            ("r2", _d(2, 1), "FINISHED", "1.00"),  # same moment, different status
+            ("r3", None, "FINISHED", "9.00"),  # cannot be placed in time
+            ("r3", _d(3, 1), "SUBMITTED", "9.00"),
+            ("r4", _d(3, 1), "FINISHED", "2.00"),
+        ],
+        "id string, modifyDate timestamp, rewardsReceiptStatus string, totalSpent string",
+    ).selectExpr("id", "modifyDate", "rewardsReceiptStatus", "cast(totalSpent AS decimal(18,2)) AS totalSpent")
+    got = sorted(
+        (r.receipt_id, r.modify_date, r.minutes_between_versions, r.previous_status, r.status,
+         None if r.total is None else str(r.total), r.status_changed, r.total_changed)
+        for r in receipt_resubmissions(receipts).collect()
+    )
+    assert got == [
+        ("r1", _d(1, 2), 1440.0, "SUBMITTED", "FINISHED", "5.00", True, False),
+        ("r1", _d(1, 4), 1440.0, "FINISHED", "FINISHED", None, False, True),
+        ("r2", _d(2, 1), 0.0, "FINISHED", "REJECTED", "1.00", True, False),
+    ]
