@@ -20,6 +20,19 @@ def broadcast_if_bounded(df: DataFrame, row_limit: int = DEFAULT_BROADCAST_ROW_L
     return F.broadcast(df) if n <= row_limit else df
 
 
+def broadcast_parts_if_bounded(
+    source: DataFrame, *parts: DataFrame, row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT
+) -> tuple[DataFrame, ...]:
+    """Mark each of ``parts`` for broadcast after a single row count of ``source``.
+
+    Every part must be a filter, projection or distinct of ``source``, so none
+    has more rows than ``source`` and one count bounds them all; this saves a
+    counting job per part. Beyond the limit the parts are left to the optimizer.
+    """
+    n = source.count()
+    return tuple(F.broadcast(p) if n <= row_limit else p for p in parts)
+
+
 def semi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Rows of ``left`` whose key appears in ``right``; never multiplies rows."""
     keys = right.select(F.col(right_key).alias("__semi_key"))

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 
 from receiptlens.functions.columns import ean_check_digit_ok, is_branded, parse_decimal, strip_ws, unwrap_date
-from receiptlens.operators.joins import anti_join, broadcast_if_bounded, semi_join
+from receiptlens.operators.joins import anti_join, broadcast_if_bounded, broadcast_parts_if_bounded, semi_join
 from receiptlens.operators.model import build_receipt_items, build_users
 from receiptlens.operators.normalize import dedup_rows
 from receiptlens.operators.sessions import sessions, sliding_window_peaks
@@ -124,3 +124,16 @@ def test_broadcast_only_below_limit(spark):
     small = spark.range(10)
     assert "broadcast" in broadcast_if_bounded(small, 100)._jdf.queryExecution().analyzed().toString().lower()
     assert broadcast_if_bounded(small, 5) is small
+
+
+def test_broadcast_parts_follow_one_count_of_the_source(spark):
+    source = spark.range(10)
+    evens = source.where("id % 2 = 0")
+    ids = source.select("id").distinct()
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert all(hinted(p) for p in broadcast_parts_if_bounded(source, evens, ids, row_limit=10))
+    kept = broadcast_parts_if_bounded(source, evens, ids, row_limit=9)
+    assert kept[0] is evens and kept[1] is ids
