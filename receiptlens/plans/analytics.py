@@ -285,6 +285,39 @@ def receipt_resubmissions(receipts: DataFrame) -> DataFrame:
     )
 
 
+def first_scan_delay_by_source(users: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per sign-up month and source: users, how many have scanned, and the
+    average days from sign-up to their first scan, to measure onboarding.
+
+    Users are current user versions with a createdDate; the first scan is the
+    earliest dateScanned over the current version of each receipt. A scan
+    stamped before sign-up gives a negative delay and is kept, so the audit
+    checks can find it. The first scan is a per-user minimum, combined
+    map-side, so the heaviest user adds one row to the join.
+    """
+    signed_up = (
+        latest_user_versions(users)
+        .where(F.col("createdDate").isNotNull())
+        .select(F.col("id").alias("userId"), "createdDate", F.col("signUpSource").alias("sign_up_source"))
+    )
+    first_scans = (
+        current_receipts(receipts)
+        .where(F.col("userId").isNotNull() & F.col("dateScanned").isNotNull())
+        .groupBy("userId")
+        .agg(F.min("dateScanned").alias("first_scan"))
+    )
+    days = minutes_between("createdDate", "first_scan") / F.lit(1440.0)
+    return (
+        signed_up.join(first_scans, "userId", "left")
+        .groupBy(month_start("createdDate").alias("signup_month"), "sign_up_source")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.count("first_scan").alias("scanning_users"),
+            F.avg(days).alias("avg_days_to_first_scan"),
+        )
+    )
+
+
 def daily_scan_counts(receipts: DataFrame) -> DataFrame:
     return (
         current_receipts(receipts)
@@ -554,3 +587,8 @@ def run_user_churn_monthly(spark, feed_dir):
 
 def run_receipt_resubmissions(spark, feed_dir):
     return receipt_resubmissions(_receipt_rows(spark, feed_dir))
+
+
+def run_first_scan_delay_by_source(spark, feed_dir):
+    m = _model(spark, feed_dir)
+    return first_scan_delay_by_source(m.users, m.rows_or_tables()[0])

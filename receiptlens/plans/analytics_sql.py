@@ -301,3 +301,24 @@ paired AS (
   WINDOW w AS (PARTITION BY receipt_id ORDER BY modify_date, status NULLS FIRST, total NULLS FIRST)
 )""",
 )
+
+FIRST_SCAN_DELAY_BY_SOURCE_SQL = with_model(
+    """
+SELECT CAST(date_trunc('month', u.createdDate) AS DATE) AS signup_month,
+  u.signUpSource AS sign_up_source, count(*) AS users, count(f.first_scan) AS scanning_users,
+  avg(date_diff('microsecond', u.createdDate, f.first_scan) / 60000000.0 / 1440.0) AS avg_days_to_first_scan
+FROM lu u
+LEFT JOIN (SELECT userId, min(dateScanned) AS first_scan FROM cur
+           WHERE userId IS NOT NULL AND dateScanned IS NOT NULL GROUP BY 1) f ON f.userId = u.id
+WHERE u.createdDate IS NOT NULL
+GROUP BY 1, 2""",
+    _CURRENT
+    + """,
+lu AS (
+  SELECT id, createdDate, signUpSource FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY lastLogin DESC NULLS LAST,
+      createdDate ASC NULLS LAST, state ASC NULLS LAST, signUpSource ASC NULLS LAST) AS rn
+    FROM users)
+  WHERE rn = 1
+)""",
+)

@@ -1,10 +1,16 @@
-"""Brand share shifts, user churn and receipt resubmissions on small rows built here, odd rows included."""
+"""Brand share shifts, user churn, receipt resubmissions and first-scan delays on
+small rows built here, odd rows included."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from receiptlens.plans.analytics import brand_share_shift, receipt_resubmissions, user_churn_monthly
+from receiptlens.plans.analytics import (
+    brand_share_shift,
+    first_scan_delay_by_source,
+    receipt_resubmissions,
+    user_churn_monthly,
+)
 
 
 def _d(month: int, day: int = 5) -> dt.datetime:
@@ -111,3 +117,36 @@ def test_receipt_resubmissions_report_changed_versions_only(spark):
         ("r1", _d(1, 4), 1440.0, "FINISHED", "FINISHED", None, False, True),
         ("r2", _d(2, 1), 0.0, "FINISHED", "REJECTED", "1.00", True, False),
     ]
+
+
+def test_first_scan_delay_uses_current_versions_and_keeps_early_scans(spark):
+    users = spark.createDataFrame(
+        [
+            ("u1", _d(1), _d(1, 1), "Apple"),  # older version of u1
+            ("u1", _d(3), _d(1, 1), "Email"),
+            ("u2", _d(2), _d(1, 10), "Apple"),  # never scans
+            ("u3", _d(2), _d(2, 1), "Email"),  # scans the day before sign-up
+            ("u4", _d(2), None, "Email"),  # no sign-up date
+        ],
+        "id string, lastLogin timestamp, createdDate timestamp, signUpSource string",
+    ).selectExpr("*", "cast(null as string) AS state")
+    receipts = spark.createDataFrame(
+        [
+            ("r1", "u1", _d(1, 3), 1),
+            ("r2", "u1", _d(1, 5), 1),
+            ("r5", "u1", _d(1, 2), 1),  # superseded by the later version below
+            ("r5", "u1", _d(1, 6), 2),
+            ("r3", "u3", _d(1, 31), 1),
+            ("r4", "u4", _d(2), 1),
+        ],
+        "id string, userId string, dateScanned timestamp, modifyDate long",
+    ).selectExpr("*", "cast(null as string) AS rewardsReceiptStatus")
+    got = {
+        (r.signup_month.month, r.sign_up_source): (r.users, r.scanning_users, r.avg_days_to_first_scan)
+        for r in first_scan_delay_by_source(users, receipts).collect()
+    }
+    assert got == {
+        (1, "Email"): (1, 1, 2.0),
+        (1, "Apple"): (1, 0, None),
+        (2, "Email"): (1, 1, -1.0),
+    }
