@@ -1,10 +1,9 @@
-"""Connected components of an edge list, by iterated minimum-label propagation.
+"""Connected components of an edge list, by alternating large-star and small-star steps.
 
-Every node starts with a label (its own name, or null for nodes that should
-take their label from neighbours); each round every node takes the smallest
-label among itself and its neighbours. Rounds stop when no label changes. Each
-round is two joins and one aggregation on node keys; the labels are
-checkpointed every round so the plan stays short however many rounds run.
+Every step links a node's neighbours to the smallest of them, so paths shrink
+by about half each round and long chains need few rounds. Rounds go on until
+the links stay the same. The links never outnumber the given ones, and
+they are checkpointed every round so the plan stays short.
 """
 
 from __future__ import annotations
@@ -13,34 +12,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    edges: DataFrame,
-    seeds: DataFrame,
-    max_rounds: int = 100,
-    checkpoint: bool = True,
-) -> DataFrame:
-    """Smallest seed label reachable from every node.
+def _star(pairs: DataFrame, larger_only: bool) -> DataFrame:
+    """Link the neighbours ``dst`` of every ``src`` to the smallest node among them all."""
+    least = pairs.groupBy("src").agg(F.min("dst").alias("near"))
+    least = least.select("src", F.least("src", "near").alias("least"))
+    linked = pairs.join(least, "src")
+    if larger_only:
+        return linked.where("dst > src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return (
+        linked.select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        .unionByName(least.select("src", F.col("least").alias("dst")))
+        .where("src <> dst")
+    )
 
-    ``edges``: (src, dst) undirected links. ``seeds``: (node, label) with the
-    starting label of every node (null for "no label yet"). Returns (node,
-    component). Raises if ``max_rounds`` pass without convergence, rather than
-    returning partial components.
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) of every linked node; a component is named by its smallest node.
+
+    ``edges``: (src, dst) undirected links. Links with a null end or from a
+    node to itself are ignored, so nodes without other links are absent.
     """
-    links = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    labels = seeds.select("node", F.col("label").alias("component"))
-    for _ in range(max_rounds):
-        offers = links.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "component"
-        )
-        best = labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component"))
-        changed = best.join(labels.withColumnRenamed("component", "__old"), "node").where(
-            ~F.col("component").eqNullSafe(F.col("__old"))
-        )
-        best = best.checkpoint() if checkpoint else best.cache()
-        done = changed.limit(1).count() == 0
-        labels = best
-        if done:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    links = edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    )
+    links, before = links.distinct().checkpoint(), None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        links = _star(_star(both, larger_only=True).distinct(), larger_only=False).distinct().checkpoint()
+    roots = links.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    return links.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)

@@ -32,10 +32,8 @@ def barcode_name_components(brands: DataFrame) -> DataFrame:
     edges = links.select(
         F.concat(F.lit("b:"), "barcode").alias("src"), F.concat(F.lit("n:"), "name").alias("dst")
     )
-    seeds = links.select(F.concat(F.lit("b:"), "barcode").alias("node"), F.col("barcode").alias("label")).unionByName(
-        links.select(F.concat(F.lit("n:"), "name").alias("node"), F.lit(None).cast("string").alias("label"))
-    ).distinct()
-    labels = connected_components(edges, seeds)
+    # "b:" sorts before "n:", so the smallest node of a component is its smallest barcode.
+    labels = connected_components(edges).withColumn("component", F.expr("substring(component, 3)"))
     members = labels.select(
         F.substring("node", 1, 1).alias("kind"), F.expr("substring(node, 3)").alias("value"), "component"
     )
