@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from receiptlens.llm.text import raw_texts, read_table, rolling_hashes, stored, word_hashes
+from receiptlens.llm.text import joined_batches, raw_texts, read_table, rolling_hashes, stored, word_hashes
 
 WINDOW, BLOCK = 50, 5
 #: Blocks that any window holds in a row, wherever it starts.
@@ -33,72 +33,81 @@ BLOCKS = (WINDOW - BLOCK + 1) // BLOCK
 WORD = re.compile(rb"[ \t-\r]*[^ \t-\r]+")
 
 
-def chosen_blocks(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the run of words at every place, and the chosen run for every place.
+def sliding(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``BLOCKS`` values that lie ``BLOCK`` places apart."""
+    done = 1
+    while done < BLOCKS:
+        step = min(done, BLOCKS - done)
+        values = pick(values[: -step * BLOCK], values[step * BLOCK :])
+        done += step
+    return values
 
-    Place p stands for the runs at p, p + 5, ...: of the first nine, the second
-    array holds the place of the one with the smallest hash.
+
+def chosen_blocks(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(runs, least, places): every run's hash, the least of the nine from each place on, and the places of those.
+
+    Place p stands for the runs at p, p + 5, ..., so each place of a text has nine runs that do not overlap.
     """
     runs = rolling_hashes(hashes, BLOCK)
-    count = len(runs) - BLOCK * (BLOCKS - 1)
-    if count <= 0:
-        return runs, np.empty(0, np.int64)
-    chosen = np.arange(count)
-    least = runs[:count].copy()
-    for step in range(1, BLOCKS):
-        other = runs[step * BLOCK : step * BLOCK + count]
-        smaller = other < least
-        least[smaller] = other[smaller]
-        chosen[smaller] = np.flatnonzero(smaller) + step * BLOCK
-    return runs, chosen
+    if len(runs) <= BLOCK * (BLOCKS - 1):
+        return runs, runs[:0], np.empty(0, np.int64)
+    least = sliding(runs, np.minimum)
+    edge = np.zeros(BLOCK * (BLOCKS - 1), np.uint64)
+    places = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), np.maximum) == runs)
+    return runs, least, places
 
 
 def anchors(docs: DataFrame) -> DataFrame:
     """(anchor, doc_id, place, indexed) of every chosen run; ``indexed`` marks the document's own blocks."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
             for doc_id, raw in zip(batch["doc_id"].to_pylist(), raw_texts(batch["text"])):
-                runs, chosen = chosen_blocks(word_hashes(raw))
-                places = np.unique(chosen)
-                if len(places):
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "anchor": runs[places].view(np.int64),
-                            "doc_id": np.full(len(places), doc_id),
-                            "place": places.astype(np.int32),
-                            "indexed": places % BLOCK == 0,
-                        }
-                    )
+                runs, _, places = chosen_blocks(word_hashes(raw))
+                yield {
+                    "anchor": runs[places].view(np.int64),
+                    "doc_id": np.full(len(places), doc_id, np.int64),
+                    "place": places.astype(np.int32),
+                    "indexed": places % BLOCK == 0,
+                }
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return joined_batches(chosen(batches))
 
     return docs.mapInArrow(find, "anchor long, doc_id long, place int, indexed boolean")
 
 
+def windows_with(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Starts of all windows for which one of the places was chosen."""
+    runs, least, _ = chosen_blocks(hashes)
+    firsts = places[:, None] - BLOCK * np.arange(BLOCKS)
+    inside = (firsts >= 0) & (firsts < len(least))
+    chosen = inside & (least[np.where(inside, firsts, 0)] == runs[places][:, None])
+    # A window starts up to four words before the first of its nine blocks.
+    starts = firsts[chosen][:, None] - np.arange(BLOCK)
+    wanted = np.zeros(len(hashes) - WINDOW + 1, bool)
+    wanted[starts[(starts >= 0) & (starts < len(wanted))]] = True
+    return np.flatnonzero(wanted)
+
+
 def windows_around(texts: DataFrame) -> DataFrame:
     """(window, doc_id, start) of every window whose chosen run is in the row's ``places``."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
-            rows = zip(batch["doc_id"].to_pylist(), raw_texts(batch["text"]), batch["places"])
-            for doc_id, raw, places in rows:
+            for doc_id, raw, places in zip(batch["doc_id"].to_pylist(), raw_texts(batch["text"]), batch["places"]):
                 hashes = word_hashes(raw)
-                runs, chosen = chosen_blocks(hashes)
-                found = np.zeros(len(runs), bool)
-                found[places.values.to_numpy()] = True
-                near, windows = found[chosen], rolling_hashes(hashes, WINDOW, seed=1)
-                # A window starts up to four words before the first of its nine blocks.
-                wanted = np.zeros(len(windows), bool)
-                for shift in range(BLOCK):
-                    part = near[shift : shift + len(windows)]
-                    wanted[: len(part)] |= part
-                starts = np.flatnonzero(wanted)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "window": windows[starts].view(np.int64),
-                        "doc_id": np.full(len(starts), doc_id),
-                        "start": starts.astype(np.int32),
-                    }
-                )
+                if len(hashes) < WINDOW:
+                    continue
+                starts = windows_with(hashes, places.values.to_numpy())
+                yield {
+                    "window": rolling_hashes(hashes, WINDOW, seed=1)[starts].view(np.int64),
+                    "doc_id": np.full(len(starts), doc_id, np.int64),
+                    "start": starts.astype(np.int32),
+                }
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return joined_batches(near(batches))
 
     return texts.mapInArrow(find, "window long, doc_id long, start int")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,14 +56,41 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def rolling_hashes(hashes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
-    """Hash of every run of ``size`` consecutive words; none if there are fewer words."""
+    """Hash of every run of ``size`` consecutive words; none if there are fewer words.
+
+    Runs of 1, 2, 4, ... words are joined, so the cost grows with the logarithm of the size.
+    """
     count = len(hashes) - size + 1
     if count <= 0:
         return np.empty(0, np.uint64)
-    total = np.full(count, seed, np.uint64)
-    for shift in range(size):
-        total = total * MIX + hashes[shift : shift + count]
-    return scramble(total)
+    total, done, part, length = np.full(count, seed, np.uint64), 0, hashes, 1
+    while True:
+        shift = np.uint64(pow(int(MIX), length, 2**64))
+        if size & length:
+            total = total * shift + part[done : done + count]
+            done += length
+        if done == size:
+            return scramble(total)
+        part = part[:-length] * shift + part[length:]
+        length *= 2
+
+
+def joined_batches(rows: Iterable[dict[str, np.ndarray]], most: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``most`` rows from many small groups of columns."""
+    waiting: list[dict[str, np.ndarray]] = []
+    count = 0
+    for columns in rows:
+        waiting.append(columns)
+        count += len(next(iter(columns.values())))
+        if count >= most:
+            yield join_columns(waiting)
+            waiting, count = [], 0
+    if waiting:
+        yield join_columns(waiting)
+
+
+def join_columns(parts: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({name: np.concatenate([part[name] for part in parts]) for name in parts[0]})
 
 
 def remainder_of_id(column: str, modulus: int) -> Column:
