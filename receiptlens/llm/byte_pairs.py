@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from receiptlens.llm.text import read_table, tokenizer_file
 
@@ -30,6 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SEAM = re.compile(r"(?<=\S)[ \n]")
 LEAF = 4096
 WINDOW = 32
+#: Documents in a batch of results.
+TOGETHER = 256
 
 
 def parse_ranks(file: bytes) -> dict[bytes, int]:
@@ -48,80 +50,72 @@ class TreeCodec:
         self.tokens = {rank: token for token, rank in parse_ranks(file).items()}
         self.leaf, self.window = max(2, leaf), window
 
-    def encode(self, text: str) -> list[int]:
+    def encode_plain(self, text: str) -> np.ndarray:
+        return np.array(self.encoding.encode_ordinary(text), np.uint32)
+
+    def encode(self, text: str) -> np.ndarray:
         if len(text) <= self.leaf:
-            return self.encoding.encode_ordinary(text)
+            return self.encode_plain(text)
         middle = len(text) // 2
         return self.join(text, middle, self.encode(text[:middle]), self.encode(text[middle:]))
 
-    def join(self, text: str, middle: int, left: list[int], right: list[int]) -> list[int]:
+    def join(self, text: str, middle: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         start, end = self.window_start(text, middle), self.window_end(text, middle)
-        kept = self.within(reversed(left), len(text[start:middle].encode()))
+        kept = self.within(left[::-1], len(text[start:middle].encode()))
         dropped = self.within(right, len(text[middle:end].encode()))
-        return left[: len(left) - kept] + self.encoding.encode_ordinary(text[start:end]) + right[dropped:]
+        window = self.encode_plain(text[start:end])
+        return np.concatenate([left[: len(left) - kept], window, right[dropped:]])
 
     def window_start(self, text: str, middle: int) -> int:
+        """The nearest seam found left of the middle, looking back twice as far each time."""
         width = self.window
         while width < middle:
-            # The character before the window shows whether its first one may be a seam.
-            found = [place.start() for place in SEAM.finditer(text, middle - width, middle)]
-            if found:
-                return found[0]
+            if found := SEAM.search(text, middle - width, middle):
+                return found.start()
             width *= 2
         return 0
 
     def window_end(self, text: str, middle: int) -> int:
-        # One character on, so that the seam and what precedes it both lie right of the middle.
+        """The first seam whose two characters both lie right of the middle."""
         found = SEAM.search(text, middle + 1)
         return found.start() if found else len(text)
 
-    def within(self, ids, size: int) -> int:
+    def within(self, ids: np.ndarray, size: int) -> int:
         """How many of the ids, from the first on, make up ``size`` bytes."""
         count = 0
-        for token in ids:
-            if size <= 0:
-                break
-            size -= len(self.tokens[token])
+        while size > 0:
+            size -= len(self.tokens[int(ids[count])])
             count += 1
         return count
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: np.ndarray) -> bytes:
         if len(ids) <= self.leaf:
-            return b"".join(map(self.tokens.__getitem__, ids))
+            return b"".join(map(self.tokens.__getitem__, ids.tolist()))
         middle = len(ids) // 2
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
-def encode_column(text: Column, ranks: bytes) -> Column:
-    """Token ids of each text as array<int>."""
-    made: list[TreeCodec] = []
-
-    @arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec = made[0] if made else made.append(TreeCodec(ranks)) or made[0]
-        rows = [np.array(codec.encode(value or ""), np.int32) for value in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *rows]))
-
-    return encode.asNondeterministic()(text)
-
-
-def decode_column(ids: Column, ranks: bytes) -> Column:
-    """The bytes that the token ids stand for; null ids give no bytes."""
-    made: list[TreeCodec] = []
-
-    @arrow_udf("binary")
-    def decode(rows: pa.Array) -> pa.Array:
-        codec = made[0] if made else made.append(TreeCodec(ranks)) or made[0]
-        return pa.array([codec.decode(row or []) for row in rows.to_pylist()], pa.binary())
-
-    return decode(ids)
-
-
 def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     """doc_id, the ids of its text and the bytes decoded from them."""
-    encoded = docs.select("doc_id", encode_column(F.col("text"), ranks).alias("ids"))
-    return encoded.withColumn("decoded", decode_column(F.col("ids"), ranks))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = TreeCodec(ranks)
+        for batch in batches:
+            # A few documents at a time: the ids take more room than the texts.
+            for start in range(0, len(batch), TOGETHER):
+                part = batch.slice(start, TOGETHER)
+                ids = [codec.encode(text.as_py() or "") for text in part["text"]]
+                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": part["doc_id"],
+                        "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids).view(np.int32)),
+                        "decoded": pa.array(map(codec.decode, ids), pa.binary()),
+                    }
+                )
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(encode, "doc_id long, ids array<int>, decoded binary")
 
 
 def run_byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
