@@ -166,10 +166,12 @@ def first_of_band(bands: DataFrame, order: Column) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id and class_id, the smallest doc_id among its near duplicates, for every id."""
     signed = stored(sign_documents(docs))
-    copies = signed.groupBy(F.sha2("signature", 256).alias("content")).agg(F.min("doc_id").alias("copy_of"))
-    members = stored(
-        signed.select("doc_id", F.sha2("signature", 256).alias("content")).join(copies, "content").drop("content")
-    )
+    content = signed.select("doc_id", F.sha2("signature", 256).alias("content"))
+    copies = content.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))
+    # Stored first: Spark splits a large group of copies only if neither side of the join is an aggregate.
+    copies = stored(copies.where("members > 1").drop("members"))
+    members = content.join(copies, "content", "left")
+    members = stored(members.select("doc_id", F.coalesce("first", "doc_id").alias("copy_of")))
     distinct = signed.join(members.select(F.col("copy_of").alias("doc_id")).distinct(), "doc_id", "left_semi")
     bands = distinct.select("doc_id", F.explode("bands").alias("band"))
     links = similar_pairs(first_of_band(bands, F.col("doc_id")), signed, docs, similarity)
