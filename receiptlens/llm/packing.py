@@ -33,7 +33,7 @@ TOKENIZER = "byte_bpe_50k.json"
 LENGTH, END_ID = 2048, 0
 OPEN_SEQUENCES = 1024
 #: Pieces that one task packs again, about.
-REPACKED = 100_000
+REPACKED = 20_000
 
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 PLACED = f"{PIECE}, sequence_id long, offset long, closed boolean"
