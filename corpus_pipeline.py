@@ -19,8 +19,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the classifier takes for good ones."""
-    return quality_classifier.keep_good_documents(docs, read_table(spark, data_dir, "labels"))
+    """Documents that the classifier takes for good ones.
+
+    It learns from the labelled documents of the whole corpus, since few bad ones are left here.
+    """
+    corpus, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return quality_classifier.keep_good_documents(docs, quality_classifier.fit_on_labels(corpus, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import BinaryType, DoubleType
 
 from receiptlens.llm.text import MIX, raw_texts, read_table, rolling_hashes, scramble, stored, word_hashes
 from receiptlens.operators.graph import connected_components
@@ -110,14 +111,14 @@ def sign_documents(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(sign, "doc_id long, signature binary, bands array<long>")
 
 
-@arrow_udf("double")
+@arrow_udf(DoubleType())
 def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     """Share of coordinates in which two signatures agree."""
     pairs = [np.frombuffer(b"".join(side.to_pylist()), np.uint16).reshape(-1, COORDINATES) for side in (left, right)]
     return pa.array((pairs[0] == pairs[1]).mean(axis=1))
 
 
-@arrow_udf("double")
+@arrow_udf(DoubleType())
 def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """Exact similarity of two sets of hashed runs of words."""
     shares = []
@@ -128,7 +129,7 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(shares, pa.float64())
 
 
-@arrow_udf("binary")
+@arrow_udf(BinaryType())
 def run_set(texts: pa.Array) -> pa.Array:
     words = [word_hashes(raw) for raw in raw_texts(texts)]
     runs = [np.unique(rolling_hashes(row, min(WORDS, max(1, len(row))))) for row in words]

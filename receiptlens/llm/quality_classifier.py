@@ -110,22 +110,19 @@ def fit_rules(examples: DataFrame) -> RuleModel:
     return RuleModel(float(fitted.intercept), tuple((float(w), r) for w, r in zip(weights, rules) if w))
 
 
-def labelled_examples(counted: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> DataFrame:
-    """A bounded number of (counts, label) rows, none of them held out."""
+def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> RuleModel:
+    """Fit on at most about ``most`` labelled documents, none of them held out."""
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
-    known = known.where(remainder_of_id("doc_id", HOLD_OUT) != 0)
-    return stored(counted.join(bounded_sample(known, "doc_id", most), "doc_id").select("counts", "label"))
-
-
-def count_documents(docs: DataFrame) -> DataFrame:
-    return stored(docs.select("doc_id", count_text("text").alias("counts")))
+    known = stored(bounded_sample(known.where(remainder_of_id("doc_id", HOLD_OUT) != 0), "doc_id", most))
+    # Bounded by the sample's size, so the texts need no shuffle.
+    examples = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    return fit_rules(stored(examples.select(count_text("text").alias("counts"), "label")))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted for every document."""
-    counted = count_documents(docs)
-    model = fit_rules(labelled_examples(counted, labels))
-    scored = counted.select(
+    model = fit_on_labels(docs, labels)
+    scored = docs.select("doc_id", count_text("text").alias("counts")).select(
         "doc_id",
         (remainder_of_id("doc_id", HOLD_OUT) == 0).alias("held_out"),
         model.score(F.col("counts")).alias("score"),
@@ -133,9 +130,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def keep_good_documents(docs: DataFrame, model: RuleModel) -> DataFrame:
     """The documents predicted to be good, with all their columns; texts are not shuffled."""
-    model = fit_rules(labelled_examples(count_documents(docs), labels))
     counted = docs.select(F.struct("*").alias("doc"), count_text("text").alias("counts"))
     return counted.where(model.score(F.col("counts")) >= KEEP_FROM).select("doc.*")
 
