@@ -97,11 +97,19 @@ def _format_of(path: str) -> str:
     return "parquet"
 
 
-def merge_declared(declared: T.StructType, found: T.StructType) -> T.StructType:
-    """The declared fields with their declared types, then the extra found ones."""
+def merge_declared(declared: T.DataType, found: T.DataType) -> T.DataType:
+    """The declared fields with their declared types, then the extra found ones, at every level."""
+    if isinstance(declared, T.ArrayType) and isinstance(found, T.ArrayType):
+        return T.ArrayType(merge_declared(declared.elementType, found.elementType))
+    if not (isinstance(declared, T.StructType) and isinstance(found, T.StructType)):
+        return declared
+    types = {field.name: field.dataType for field in found.fields}
+    known = [
+        T.StructField(field.name, merge_declared(field.dataType, types.get(field.name, field.dataType)))
+        for field in declared.fields
+    ]
     names = set(declared.fieldNames())
-    extra = [f for f in found.fields if f.name not in names]
-    return T.StructType(list(declared.fields) + extra)
+    return T.StructType(known + [field for field in found.fields if field.name not in names])
 
 
 def read_feed(

@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from receiptlens.functions.columns import epoch_millis_to_ntz, is_branded, month_start, unwrap_date, unwrap_oid
 from receiptlens.operators.model import explode_receipt_items, normalize_receipts
 from receiptlens.sources import sinks
-from receiptlens.sources.feeds import RECEIPT_DOC_SCHEMA
+from receiptlens.sources.feeds import RECEIPT_DOC_SCHEMA, merge_declared
 
 DELIVERY_GLOB = "receipt_docs*.parquet"
 STATE_STORE_PROVIDER = (
@@ -63,9 +63,13 @@ def receipt_stream(
     glob: str = DELIVERY_GLOB,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The raw receipt documents of a delivery folder as a stream, in file (arrival) order."""
+    """The raw receipt documents of a delivery folder as a stream, in file (arrival) order.
+
+    Fields that the files carry beyond the declared ones are kept, as in batch reads.
+    """
+    found = spark.read.option("pathGlobFilter", glob).option("mergeSchema", "true").parquet(source_dir).schema
     reader = (
-        spark.readStream.schema(RECEIPT_DOC_SCHEMA)
+        spark.readStream.schema(merge_declared(RECEIPT_DOC_SCHEMA, found))
         .option("pathGlobFilter", glob)
         .option("latestFirst", "false")
     )
