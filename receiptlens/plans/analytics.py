@@ -15,8 +15,9 @@ from receiptlens.operators.joins import broadcast_if_bounded
 from receiptlens.operators.model import ReceiptModel
 from receiptlens.operators.ranking import cumulative_counts, quantile_position, value_at_position
 from receiptlens.operators.sessions import sessions, sliding_window_peaks
-from receiptlens.operators.versions import latest_receipt_versions, latest_user_versions
+from receiptlens.operators.versions import latest_receipt_versions, latest_user_versions, merge_versions
 from receiptlens.plans.business import branded_lines, monthly_brand_receipt_counts, rank_within
+from receiptlens.sources import sinks
 
 RFM_AS_OF = "2021-03-02 00:00:00"
 CHURN_QUIET_MONTHS = 3
@@ -511,13 +512,23 @@ def _receipt_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _model(spark, feed_dir).rows_or_tables()[0]
 
 
+def upsert(incoming: DataFrame, table_dir: str, pick) -> DataFrame:
+    """Merge rows into the published current table by id; the order of deliveries does not matter."""
+    return sinks.merge_into_current(incoming, table_dir, lambda current, new: merge_versions(current, new, pick))
+
+
+def _current_table(spark: SparkSession, name: str, feed_dir: str) -> str:
+    return f"{sinks.output_root(spark, name)}/{sinks.feed_scope(feed_dir)}"
+
+
 def run_latest_receipt_versions(spark, feed_dir):
-    cur = latest_receipt_versions(_receipt_rows(spark, feed_dir))
-    return cur.select(*LATEST_RECEIPT_COLUMNS)
+    table = _current_table(spark, "current_receipts", feed_dir)
+    return upsert(_receipt_rows(spark, feed_dir), table, latest_receipt_versions).select(*LATEST_RECEIPT_COLUMNS)
 
 
 def run_latest_user_versions(spark, feed_dir):
-    return latest_user_versions(_model(spark, feed_dir).users).select(*LATEST_USER_COLUMNS)
+    table = _current_table(spark, "current_users", feed_dir)
+    return upsert(_model(spark, feed_dir).users, table, latest_user_versions).select(*LATEST_USER_COLUMNS)
 
 
 def run_brand_rank_history(spark, feed_dir):

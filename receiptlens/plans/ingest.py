@@ -23,7 +23,6 @@ from receiptlens.operators.model import (
     build_receipts,
     build_users,
 )
-from receiptlens.plans.jobs import _scope
 from receiptlens.sources import sinks
 from receiptlens.sources.feeds import FeedPaths, read_brands, read_receipts, read_users
 
@@ -31,7 +30,7 @@ ITEM_LIST = "rewardsReceiptItemList"
 
 
 def _publish_and_read(spark: SparkSession, df: DataFrame, job: str, feed_dir: str, root: str | None) -> DataFrame:
-    table_dir = root or f"{sinks.output_root(spark, job)}/{_scope(feed_dir)}"
+    table_dir = root or f"{sinks.output_root(spark, job)}/{sinks.feed_scope(feed_dir)}"
     sinks.publish(df, table_dir, sinks.new_run_id())
     return sinks.read_current(spark, table_dir)
 

@@ -7,12 +7,10 @@ appending to them, and returns a small summary DataFrame.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptlens.functions.columns import CANONICAL_STATUSES, month_start
+from receiptlens.functions.columns import CANONICAL_STATUSES, epoch_millis_to_ntz, month_start
 from receiptlens.operators.model import (
     ReceiptModel,
     build_receipt_items,
@@ -34,11 +32,6 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _scope(feed_dir: str) -> str:
-    """A short stable name for the feed folder, so outputs of different feeds never mix."""
-    return hashlib.sha1(feed_dir.encode()).hexdigest()[:12]
-
-
 def publish_model(model: ReceiptModel, root: str, run_id: str) -> dict[str, int]:
     """Write the four model tables as new versions; returns rows written per table."""
     return {
@@ -58,7 +51,7 @@ def build_receipt_model(spark: SparkSession, feed_dir: str, root: str | None = N
     de-duplication (for receiptItems, lines plus placeholders) and rows written.
     An unreadable input fails the job before anything is committed.
     """
-    root = root or f"{sinks.output_root(spark, 'model')}/{_scope(feed_dir)}"
+    root = root or f"{sinks.output_root(spark, 'model')}/{sinks.feed_scope(feed_dir)}"
     p = FeedPaths.in_dir(feed_dir)
     user_docs, brand_docs = read_users(spark, p.users), read_brands(spark, p.brands)
     receipt_docs = read_receipts(spark, p.receipts)
@@ -109,7 +102,7 @@ QUALITY_CHECKS = {
 def _run_and_publish(spark, feed_dir, job, queries, name_col, count_col, root=None) -> DataFrame:
     """Build and publish the model once, run each query on the published tables,
     publish each answer, and report the rows written per query."""
-    root = root or f"{sinks.output_root(spark, job)}/{_scope(feed_dir)}"
+    root = root or f"{sinks.output_root(spark, job)}/{sinks.feed_scope(feed_dir)}"
     run_id = sinks.new_run_id()
     publish_model(ReceiptModel.from_dir(spark, feed_dir), f"{root}/model", run_id)
     model = read_published_model(spark, f"{root}/model")
@@ -136,7 +129,7 @@ def export_partitioned_receipts(spark: SparkSession, feed_dir: str, root: str |
     The rebalance hint lets adaptive execution split the busiest months over
     several writers instead of one task per month.
     """
-    root = root or f"{sinks.output_root(spark, 'receipts_by_month')}/{_scope(feed_dir)}"
+    root = root or f"{sinks.output_root(spark, 'receipts_by_month')}/{sinks.feed_scope(feed_dir)}"
     receipts = ReceiptModel.from_dir(spark, feed_dir).receipts
     staged = receipts.withColumn("scan_month", month_start("dateScanned")).hint(
         "rebalance", "scan_month"
@@ -176,7 +169,7 @@ def quarantine_reasons(receipts: DataFrame, users: DataFrame) -> DataFrame:
 
 def quarantine_bad_receipts(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Split receipts into an accepted table and a quarantine of (id, reason) rows."""
-    root = root or f"{sinks.output_root(spark, 'quarantine')}/{_scope(feed_dir)}"
+    root = root or f"{sinks.output_root(spark, 'quarantine')}/{sinks.feed_scope(feed_dir)}"
     m = ReceiptModel.from_dir(spark, feed_dir)
     checked = quarantine_reasons(m.receipts, m.users)
     run_id = sinks.new_run_id()
@@ -191,7 +184,7 @@ def quarantine_bad_receipts(spark: SparkSession, feed_dir: str, root: str | None
 
 def publish_receipt_items_enriched(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Publish the enriched line table partitioned by scan month and return it."""
-    root = root or f"{sinks.output_root(spark, 'receipt_items_enriched')}/{_scope(feed_dir)}"
+    root = root or f"{sinks.output_root(spark, 'receipt_items_enriched')}/{sinks.feed_scope(feed_dir)}"
     m = ReceiptModel.from_dir(spark, feed_dir)
     enriched = receipt_items_enriched(m.items, m.receipts, m.brands, m.users)
     staged = enriched.withColumn("scan_month", month_start("dateScanned")).hint("rebalance", "scan_month")
@@ -201,16 +194,18 @@ def publish_receipt_items_enriched(spark: SparkSession, feed_dir: str, root: str
 
 # Batch-by-batch loading ------------------------------------------------------
 
-NO_ARRIVAL_BATCH = 10**9
+DAY_MS = 86_400_000
 
 
-def arrival_batch(batch_days: int):
-    """Arrival batch of a receipt document: modifyDate in windows of ``batch_days``;
-    documents without modifyDate form the last batch."""
+def arrival_windows(receipt_docs: DataFrame, batch_days: int) -> list[tuple[int | None, int]]:
+    """(first millisecond, documents) of every window of ``batch_days`` by modifyDate.
+
+    Windows come in order; documents without modifyDate form the last one, with None.
+    """
     ms = F.col("modifyDate").getField("$date")
-    return F.coalesce(
-        F.floor(ms / F.lit(batch_days * 86_400_000)).cast("bigint"), F.lit(NO_ARRIVAL_BATCH).cast("bigint")
-    )
+    first = (F.floor(ms / F.lit(batch_days * DAY_MS)) * batch_days * DAY_MS).cast("bigint")
+    windows = receipt_docs.groupBy(first.alias("first")).agg(F.count(F.lit(1)).alias("docs"))
+    return [(row["first"], row["docs"]) for row in windows.orderBy(F.asc_nulls_last("first")).collect()]
 
 
 def load_receipt_batches(
@@ -224,38 +219,45 @@ def load_receipt_batches(
 
     Each batch is ingested, de-duplicated against everything committed before
     (EXCEPT DISTINCT, which compares every column with nulls equal), written to
-    a fresh folder and then committed. Committed batches are skipped on a
-    restart, so stopping after any batch and rerunning gives the same tables as
-    one full run. ``max_batches`` stops after that many new batches.
+    a fresh folder and then committed under its date window and document
+    count. A restart skips a window only if it still holds as many documents
+    as when it was committed, so documents that arrive late, or another batch size, add
+    exactly the missing rows. ``max_batches`` stops after that many new batches.
     Returns the receipts table as committed so far.
     """
-    docs = receipt_docs.withColumn("__batch", arrival_batch(batch_days))
-    batches = sorted(r["__batch"] for r in docs.select("__batch").distinct().collect())
     receipts_dir, items_dir = f"{root}/receipts", f"{root}/receiptItems"
     receipt_schema = build_receipts(receipt_docs).schema
     item_schema = build_receipt_items(receipt_docs).schema
     done_receipts = sinks.committed_parts(spark, receipts_dir)
     done_items = sinks.committed_parts(spark, items_dir)
-    applied = 0
-    for b in batches:
-        part = f"batch-{b:012d}"
+    ms, applied = F.col("modifyDate").getField("$date"), 0
+    for first, count in arrival_windows(receipt_docs, batch_days):
+        part = f"{'undated' if first is None else first}-{batch_days}d-{count}"
         if part in done_receipts and part in done_items:
             continue
         if max_batches is not None and applied >= max_batches:
             break
-        batch_docs = docs.where(F.col("__batch") == b).drop("__batch")
+        # A plain range on the date reaches the scan, so a batch reads little besides its own rows.
+        in_window = ms.isNull() if first is None else (ms >= first) & (ms < first + batch_days * DAY_MS)
+        batch_docs = receipt_docs.where(in_window)
         if part not in done_items:
             seen = sinks.read_parts(spark, items_dir, item_schema)
             sinks.append_part(build_receipt_items(batch_docs).subtract(seen), items_dir, part)
         if part not in done_receipts:
+            # Equal receipts share their modifyDate, so only rows of the same window can be repeats.
             seen = sinks.read_parts(spark, receipts_dir, receipt_schema)
+            if first is None:
+                seen = seen.where(F.col("modifyDate").isNull())
+            else:
+                start, end = (epoch_millis_to_ntz(F.lit(x)) for x in (first, first + batch_days * DAY_MS))
+                seen = seen.where((F.col("modifyDate") >= start) & (F.col("modifyDate") < end))
             sinks.append_part(build_receipts(batch_docs).subtract(seen), receipts_dir, part)
         applied += 1
     return sinks.read_parts(spark, receipts_dir, receipt_schema)
 
 
 def resume_receipt_load(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
-    root = root or f"{sinks.output_root(spark, 'receipt_load')}/{_scope(feed_dir)}"
+    root = root or f"{sinks.output_root(spark, 'receipt_load')}/{sinks.feed_scope(feed_dir)}"
     docs = read_receipts(spark, FeedPaths.in_dir(feed_dir).receipts)
     return load_receipt_batches(spark, docs, root)
 

@@ -14,7 +14,9 @@ skips exactly the batches already committed.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,11 @@ def output_root(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/receiptlens/{job}"
 
 
+def feed_scope(feed_dir: str) -> str:
+    """A short stable name for the feed folder, so outputs of different feeds never mix."""
+    return hashlib.sha1(feed_dir.encode()).hexdigest()[:12]
+
+
 def _commit(spark: SparkSession, table_dir: str, run_id: str, part: str, path: str, rows: int) -> None:
     record = spark.createDataFrame(
         [(run_id, part, path, int(rows), dt.datetime.now(dt.timezone.utc).isoformat())], COMMIT_SCHEMA
@@ -92,6 +99,20 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.option("basePath", latest["path"]).parquet(latest["path"])
 
 
+def merge_into_current(
+    incoming: DataFrame, table_dir: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Publish ``merge(current, incoming)`` as the table's new version and read it back.
+
+    A table that was never published counts as empty.
+    """
+    spark = incoming.sparkSession
+    known = commits(spark, table_dir) is not None
+    current = read_current(spark, table_dir) if known else spark.createDataFrame([], incoming.schema)
+    publish(merge(current, incoming), table_dir, new_run_id())
+    return read_current(spark, table_dir)
+
+
 def append_part(df: DataFrame, table_dir: str, part: str) -> int:
     """Write ``df`` as one more committed part of an append-only table."""
     spark = df.sparkSession

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptlens.operators.model import RECEIPT_COLUMNS
-from receiptlens.plans.jobs import _scope
 from receiptlens.sources import sinks
 from receiptlens.streaming.receipts import (
     STREAM_RECEIPT_COLUMNS,
@@ -37,7 +36,7 @@ assert tuple(c.split()[0] for c in RECEIPTS_DDL.split(", ")) == RECEIPT_COLUMNS
 
 
 def place_for(spark: SparkSession, job: str, feed_dir: str) -> StreamPlace:
-    return StreamPlace.under(f"{sinks.output_root(spark, 'streams')}/{job}/{_scope(feed_dir)}")
+    return StreamPlace.under(f"{sinks.output_root(spark, 'streams')}/{job}/{sinks.feed_scope(feed_dir)}")
 
 
 def stream_receipt_ingest(spark: SparkSession, feed_dir: str, place: StreamPlace | None = None) -> DataFrame:
