@@ -43,3 +43,13 @@ def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
     """Rows of ``left`` whose key equals no ``right`` key; a null key is kept."""
     keys = right.select(F.col(right_key).alias("__anti_key"))
     return left.join(keys, F.col(left_key) == F.col("__anti_key"), "left_anti")
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``cols`` in which null equals null; the columns appear once."""
+    names = {c: f"__right_{c}" for c in cols}
+    other = right.withColumnsRenamed(names)
+    same = F.lit(True)
+    for c, name in names.items():
+        same = same & left[c].eqNullSafe(other[name])
+    return left.join(other, same, how).drop(*names.values())

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from receiptlens.operators.joins import null_safe_join
+
 DEFAULT_BUCKETS = 64
 
 
@@ -33,6 +35,7 @@ def cumulative_counts(
 ) -> DataFrame:
     """Per group and distinct non-null value: how many rows sort before and through it.
 
+    Rows whose group is null form a group of their own.
     Returns group columns, ``value_col``, ``cnt`` (rows with that value),
     ``below`` (rows with a strictly smaller value), ``through`` (rows with a
     value at most this one) and ``group_n`` (non-null rows in the group).
@@ -51,7 +54,7 @@ def cumulative_counts(
     bounds = hist.groupBy(*groups).agg(
         F.percentile_approx(value_col, fractions, 10_000).alias("__bounds")
     )
-    placed = hist.join(bounds, groups).select(
+    placed = null_safe_join(hist, bounds, groups).select(
         *groups,
         value_col,
         "cnt",
@@ -68,7 +71,7 @@ def cumulative_counts(
     in_bucket = Window.partitionBy(*groups, "__bucket").orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = placed.join(offsets, [*groups, "__bucket"]).select(
+    ranked = null_safe_join(placed, offsets, [*groups, "__bucket"]).select(
         *groups,
         value_col,
         "cnt",

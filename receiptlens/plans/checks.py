@@ -18,6 +18,7 @@ from receiptlens.functions.columns import (
     strip_ws,
     unwrap_oid,
 )
+from receiptlens.operators.joins import null_safe_join
 from receiptlens.operators import quality as Q
 from receiptlens.operators.model import ReceiptModel
 from receiptlens.operators.ranking import cumulative_counts, quantile_position, value_at_position
@@ -402,7 +403,8 @@ def dq_spend_outliers(receipts: DataFrame, k: float = 5.0) -> DataFrame:
     """Receipts whose total deviates from their status's lower median by more than k MADs.
 
     Medians come from exact cumulative counts over distinct values, so a large
-    status is never sorted or buffered in one task.
+    status is never sorted or buffered in one task. Receipts without a status
+    are judged among themselves, and a deviation of exactly k MADs is no outlier.
     """
     rows = receipts.where(F.col("totalSpent").isNotNull()).select(
         "id", F.col("rewardsReceiptStatus").alias("status"), F.col("totalSpent").alias("total_spent")
@@ -410,16 +412,16 @@ def dq_spend_outliers(receipts: DataFrame, k: float = 5.0) -> DataFrame:
     half = quantile_position(0.5)
     ranked = cumulative_counts(rows, ["status"], "total_spent")
     median = value_at_position(ranked, ["status"], half, "median_spent").drop("group_n")
-    dev = rows.join(median, "status", "left").withColumn(
+    dev = null_safe_join(rows, median, ["status"], "left").withColumn(
         "deviation", F.abs(F.col("total_spent") - F.col("median_spent"))
     )
     mad = value_at_position(
         cumulative_counts(dev.select("status", "deviation"), ["status"], "deviation"),
         ["status"], half, "mad",
     ).drop("group_n")
-    scored = dev.join(mad, "status", "left")
+    scored = null_safe_join(dev, mad, ["status"], "left")
     return scored.where(
-        (F.col("mad") > 0) & (F.col("deviation") > F.lit(k) * F.col("mad"))
+        (F.col("mad") > 0) & (F.col("deviation") > F.lit(str(k)).cast("decimal(9,3)") * F.col("mad"))
     ).select(
         "id",
         F.col("status").alias("rewards_receipt_status"),

@@ -191,7 +191,7 @@ DQ_SPEND_OUTLIERS_SQL = with_model(
     """
 SELECT d.id, d.status AS rewards_receipt_status, d.total_spent,
   CAST(d.median_spent AS DECIMAL(18,2)) AS median_spent, CAST(m.mad AS DECIMAL(18,2)) AS mad
-FROM dev d JOIN mads m USING (status)
+FROM dev d JOIN mads m ON d.status IS NOT DISTINCT FROM m.status
 WHERE m.mad > 0 AND d.deviation > 5 * m.mad""",
     """
 rows AS (
