@@ -38,10 +38,13 @@ def child_table(
 ) -> DataFrame:
     """One row per array element, next to the parent's key.
 
-    ``inline_outer`` keeps a parent whose array is missing or empty as one
-    placeholder row with every element column null.
+    A parent whose array is missing or empty stays as one placeholder row with
+    every element column null. A query that uses a single element field reads
+    only that field from the files.
     """
-    return df.select(parent_key.alias(parent_key_name), F.inline_outer(F.col(array_col)))
+    element = "__element"
+    lines = df.select(parent_key.alias(parent_key_name), F.explode_outer(array_col).alias(element))
+    return lines.select(parent_key_name, f"{element}.*")
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:

@@ -58,7 +58,9 @@ def in_latest_months(counts: DataFrame, back: int = 0) -> DataFrame:
     instead be pushed into the scan and force a second full pass.
     Adds ``months_back`` (0 for the latest month).
     """
-    latest = counts.agg(F.max("month").alias("__latest"))
+    counts = counts.where(F.col("month").isNotNull())
+    # Taking the count along keeps both uses of ``counts`` equal plans, which Spark then runs once.
+    latest = counts.agg(F.max(F.struct("month", "receipt_count"))["month"].alias("__latest"))
     wanted = latest.select(
         F.explode(
             F.array(*[F.struct(F.add_months("__latest", -i).alias("month"), F.lit(i).alias("months_back"))
