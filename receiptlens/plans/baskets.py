@@ -33,7 +33,7 @@ def brand_pair_cooccurrence(items: DataFrame) -> DataFrame:
 
     lift = receipts * R / (receipts_a * receipts_b), R the receipts with any branded line.
     """
-    pairs_in = basket_codes(items).persist()
+    pairs_in = basket_codes(items).checkpoint()
     total = pairs_in.select(F.count_distinct("receiptId")).first()[0]
     per_code = pairs_in.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
     a = pairs_in.select("receiptId", F.col("code").alias("code_a"))

@@ -28,7 +28,6 @@ from receiptlens.operators.model import ReceiptModel
 from receiptlens.operators.sessions import sliding_window_peaks
 from receiptlens.operators.versions import latest_receipt_versions
 from receiptlens.plans.attribution import line_match_types
-from receiptlens.plans.jobs import _scope
 from receiptlens.sources import sinks
 
 TEST_SUFFIXES = ("c", "d", "e", "f")
@@ -72,7 +71,23 @@ def labelled_receipts(receipts: DataFrame) -> DataFrame:
     )
 
 
-def scan_time_features(examples: DataFrame, items: DataFrame, brands: DataFrame, users: DataFrame) -> DataFrame:
+def scans_in_hour_before(receipts: DataFrame) -> DataFrame:
+    """(id, scans_same_hour): the user's scans in the hour up to each scan, itself included.
+
+    All receipts count whatever became of them, and none that was scanned later.
+    """
+    first = F.min(F.struct("dateScanned", "userId")).alias("scan")
+    scans = receipts.where("userId is not null and dateScanned is not null").groupBy("id").agg(first)
+    # The window helper looks ahead, so time runs backwards here.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    mirrored = (epoch - (F.col("scan.dateScanned") - epoch)).alias("mirrored")
+    peaks = sliding_window_peaks(scans.select("id", "scan.userId", mirrored), "userId", "mirrored", 60)
+    return peaks.select("id", F.col("in_window").alias("scans_same_hour"))
+
+
+def scan_time_features(
+    examples: DataFrame, receipts: DataFrame, items: DataFrame, brands: DataFrame, users: DataFrame
+) -> DataFrame:
     """One row per example receipt: id, label and the scan-time feature columns."""
     typed = line_match_types(items, brands).withColumn("price", parse_decimal("finalPrice").cast("double"))
     per_receipt = typed.groupBy("receiptId").agg(
@@ -93,12 +108,7 @@ def scan_time_features(examples: DataFrame, items: DataFrame, brands: DataFrame,
             .otherwise(0)
         ).alias("user_signup_code"),
     ).withColumnRenamed("id", "userId")
-    scans = examples.where(F.col("userId").isNotNull() & F.col("dateScanned").isNotNull()).select(
-        "id", "userId", "dateScanned"
-    )
-    activity = sliding_window_peaks(scans, "userId", "dateScanned", 60).select(
-        "id", F.col("in_window").alias("scans_same_hour")
-    )
+    activity = scans_in_hour_before(receipts)
     base = (
         examples.join(per_receipt, examples["id"] == per_receipt["receiptId"], "left")
         .drop("receiptId")
@@ -171,11 +181,11 @@ def receipt_rejection_model(
     m: ReceiptModel, model_dir: str | None = None
 ) -> DataFrame:
     """Held-out receipts with their label and predicted rejection probability."""
-    features = scan_time_features(labelled_receipts(m.receipts), m.items, m.brands, m.users).persist()
+    features = scan_time_features(labelled_receipts(m.receipts), m.receipts, m.items, m.brands, m.users).checkpoint()
     model = train_rejection_model(features, model_dir)
     return score_receipts(model, features.where(is_test_id()))
 
 
 def run_receipt_rejection_model(spark: SparkSession, feed_dir: str) -> DataFrame:
-    model_dir = f"{sinks.output_root(spark, 'receipt_rejection_model')}/{_scope(feed_dir)}/{sinks.new_run_id()}"
+    model_dir = f"{sinks.output_root(spark, 'receipt_rejection_model')}/{sinks.feed_scope(feed_dir)}/{sinks.new_run_id()}"
     return receipt_rejection_model(ReceiptModel.from_dir(spark, feed_dir), model_dir)
