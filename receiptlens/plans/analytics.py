@@ -498,6 +498,57 @@ def user_rfm_segments(receipts: DataFrame, as_of: str = RFM_AS_OF) -> DataFrame:
     )
 
 
+def points_per_dollar_monthly(receipts: DataFrame) -> DataFrame:
+    """Points earned per dollar spent, per scan month and status, over current receipts.
+
+    Only receipts with both a total and a numeric pointsEarned enter the sums.
+    """
+    points = parse_decimal("pointsEarned", 24, 6)
+    rated = points.isNotNull() & F.col("totalSpent").isNotNull()
+    sums = (
+        latest_receipt_versions(receipts)
+        .where(F.col("dateScanned").isNotNull())
+        .groupBy(month_start("dateScanned").alias("month"), F.col("rewardsReceiptStatus").alias("rewards_receipt_status"))
+        .agg(
+            F.count(F.lit(1)).alias("receipts"),
+            F.count_if(rated).alias("rated_receipts"),
+            F.sum(F.when(rated, points)).cast("double").alias("points_earned"),
+            F.sum(F.when(rated, F.col("totalSpent"))).cast("decimal(38,2)").alias("total_spent"),
+        )
+    )
+    return sums.withColumn("points_per_dollar", safe_ratio(F.col("points_earned"), F.col("total_spent")))
+
+
+def brand_repeat_purchase_rate(receipts: DataFrame, items: DataFrame, days: int = 30) -> DataFrame:
+    """Share of a brand code's first-time buyers who buy it again within ``days`` days, per month.
+
+    ``complete`` tells whether the data covers the whole follow-up of a month's buyers.
+    """
+    current = latest_receipt_versions(receipts).where(F.col("dateScanned").isNotNull())
+    lines = branded_lines(current, items).select("receiptId", "brand_code").distinct()
+    buyers = current.where(F.col("userId").isNotNull()).select(F.col("id").alias("receiptId"), "userId", "dateScanned")
+    bought = lines.join(buyers, "receiptId").select("userId", "brand_code", "dateScanned")
+    first = bought.groupBy("userId", "brand_code").agg(F.min("dateScanned").alias("first"))
+    again = bought.join(first, ["userId", "brand_code"]).where(
+        (F.col("dateScanned") > F.col("first"))
+        & (F.col("dateScanned") <= F.timestamp_add("HOUR", F.lit(24 * days), F.col("first")))
+    )
+    again = again.select("userId", "brand_code", F.lit(1).alias("again")).distinct()
+    rates = (
+        first.join(again, ["userId", "brand_code"], "left")
+        .groupBy(month_start("first").alias("month"), "brand_code")
+        .agg(F.count(F.lit(1)).alias("buyers"), F.count("again").alias("repeat_buyers"))
+    )
+    # One row, so the join with it only adds a column.
+    last = F.broadcast(current.agg(F.max("dateScanned").alias("last")))
+    covered = F.date_add(F.add_months("month", 1), days).cast("timestamp_ntz") <= F.col("last")
+    return rates.crossJoin(last).select(
+        "month", "brand_code", "buyers", "repeat_buyers",
+        safe_ratio(F.col("repeat_buyers"), F.col("buyers")).alias("repeat_rate"),
+        covered.alias("complete"),
+    )
+
+
 # Entry points over a folder holding user_docs, brand_docs and receipt_docs.
 
 
@@ -531,6 +582,14 @@ def run_latest_user_versions(spark, feed_dir):
     return upsert(_model(spark, feed_dir).users, table, latest_user_versions).select(*LATEST_USER_COLUMNS)
 
 
+def run_points_per_dollar_monthly(spark, feed_dir):
+    return points_per_dollar_monthly(_receipt_rows(spark, feed_dir))
+
+
+def run_brand_repeat_purchase_rate(spark, feed_dir):
+    return brand_repeat_purchase_rate(*_model(spark, feed_dir).rows_or_tables())
+
+
 def run_brand_rank_history(spark, feed_dir):
     return brand_rank_history(*_model(spark, feed_dir).rows_or_tables())
 

@@ -322,3 +322,43 @@ lu AS (
   WHERE rn = 1
 )""",
 )
+
+POINTS_PER_DOLLAR_MONTHLY_SQL = with_model(
+    """
+SELECT *, CASE WHEN total_spent <> 0 THEN points_earned / CAST(total_spent AS DOUBLE) END AS points_per_dollar
+FROM (
+  SELECT CAST(date_trunc('month', dateScanned) AS DATE) AS month, rewardsReceiptStatus AS rewards_receipt_status,
+    count(*) AS receipts, count(*) FILTER (WHERE rated) AS rated_receipts,
+    CAST(sum(points) FILTER (WHERE rated) AS DOUBLE) AS points_earned,
+    sum(totalSpent) FILTER (WHERE rated) AS total_spent
+  FROM rated_receipts WHERE dateScanned IS NOT NULL GROUP BY 1, 2
+)""",
+    _CURRENT
+    + """,
+rated_receipts AS (
+  SELECT *, points IS NOT NULL AND totalSpent IS NOT NULL AS rated
+  FROM (SELECT *, TRY_CAST(trim(pointsEarned) AS DECIMAL(24,6)) AS points FROM cur)
+)""",
+)
+
+BRAND_REPEAT_PURCHASE_RATE_SQL = with_model(
+    """
+SELECT CAST(date_trunc('month', first_scan) AS DATE) AS month, brand_code, count(*) AS buyers,
+  count(*) FILTER (WHERE again) AS repeat_buyers, count(*) FILTER (WHERE again) / count(*) AS repeat_rate,
+  date_trunc('month', first_scan) + INTERVAL 1 MONTH + INTERVAL 30 DAY <= (SELECT max(dateScanned) FROM cur) AS complete
+FROM buyers GROUP BY date_trunc('month', first_scan), brand_code""",
+    _CURRENT
+    + """,
+bought AS (
+  SELECT DISTINCT c.userId, i.brandCode AS brand_code, c.dateScanned AS scanned
+  FROM cur c JOIN receiptItems i ON i.receiptId = c.id
+  WHERE c.userId IS NOT NULL AND c.dateScanned IS NOT NULL AND i.brandCode IS NOT NULL AND i.brandCode <> 'None'
+),
+firsts AS (SELECT userId, brand_code, min(scanned) AS first_scan FROM bought GROUP BY 1, 2),
+buyers AS (
+  SELECT f.*, EXISTS (
+    SELECT 1 FROM bought b WHERE b.userId = f.userId AND b.brand_code = f.brand_code
+      AND b.scanned > f.first_scan AND b.scanned <= f.first_scan + INTERVAL 720 HOUR) AS again
+  FROM firsts f
+)""",
+)
