@@ -8,8 +8,9 @@ estimates the weighted Jaccard similarity.
 
 Documents with equal signatures are one class from the start. The others meet
 in bands of coordinates: every member of a band is compared with the band's
-first document, never with all others. Close calls are settled by the exact
-similarity of the texts. Linked documents and those linked through them share a class.
+first document, never with all others. Bands that then still span several
+classes get a second look: one document of the lowest and one of the highest class meet
+all members of other classes. Close calls are settled by the exact similarity of the texts. Linked documents and those linked through them share a class.
 
 Fewer than five words count as one run. Texts without words, null ones too, are
 copies of each other. Rows without an id get no class. Rows that repeat an id
@@ -147,7 +148,8 @@ def similar_pairs(pairs: DataFrame, signed: DataFrame, docs: DataFrame, similari
 
     Signatures settle the clear cases; pairs within ``UNSURE`` of the limit are compared by their texts.
     """
-    both = beside(pairs.distinct(), signed.select("doc_id", "signature"))
+    # Stored, so that Spark can split the join at a document that heads a large group.
+    both = beside(stored(pairs.distinct()), signed.select("doc_id", "signature"))
     judged = stored(both.select("src", "dst", agreement("one", "other").alias("share")))
     unsure = judged.where(F.abs(F.col("share") - similarity) <= UNSURE).select("src", "dst")
     needed = unsure.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
@@ -164,6 +166,16 @@ def first_of_band(bands: DataFrame, order: Column) -> DataFrame:
     return bands.join(heads, "band").where("doc_id <> src").select("src", F.col("doc_id").alias("dst"))
 
 
+def across_classes(bands: DataFrame, classes: DataFrame) -> DataFrame:
+    """(src, dst) in bands that span classes: two documents of different classes beside all members of others."""
+    known = bands.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    span = known.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    mixed = stored(known.join(stored(span.where("low < high")), "band"))
+    heads = mixed.where("class_id in (low, high)").groupBy("band", F.col("class_id").alias("head_class"))
+    heads = stored(heads.agg(F.min("doc_id").alias("src")))
+    return mixed.join(heads, "band").where("class_id <> head_class").select("src", F.col("doc_id").alias("dst"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id and class_id, the smallest doc_id among its near duplicates, for every id."""
     signed = stored(sign_documents(docs))
@@ -178,6 +190,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     links = similar_pairs(first_of_band(bands, F.col("doc_id")), signed, docs, similarity)
     linked = members.where("doc_id <> copy_of").select(F.col("doc_id").alias("src"), F.col("copy_of").alias("dst"))
     classes = connected_components(links.unionByName(linked)).toDF("doc_id", "class_id")
+    more = similar_pairs(across_classes(bands, classes), signed, docs, similarity)
+    classes = connected_components(classes.toDF("src", "dst").unionByName(more)).toDF("doc_id", "class_id")
     ids = signed.select("doc_id").distinct()
     return ids.join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
