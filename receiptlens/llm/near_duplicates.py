@@ -9,8 +9,9 @@ estimates the weighted Jaccard similarity.
 Documents with equal signatures are one class from the start. The others meet
 in bands of coordinates: every member of a band is compared with the band's
 first document, never with all others. Bands that then still span several
-classes get a second look: one document of the lowest and one of the highest class meet
-all members of other classes. Close calls are settled by the exact similarity of the texts. Linked documents and those linked through them share a class.
+classes get a second look: a document of the largest class there and one of each of
+the smallest classes meet all members of other classes. Close calls are settled by the
+exact similarity of the texts. Linked documents and those linked through them share a class.
 
 Fewer than five words count as one run. Texts without words, null ones too, are
 copies of each other. Rows without an id get no class. Rows that repeat an id
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BinaryType, DoubleType
@@ -38,6 +39,8 @@ COORDINATES, BAND = 256, 8
 UNSURE = 0.11
 #: Documents whose darts are thrown together.
 TOGETHER = 128
+#: Small classes of a band whose documents meet all members of other classes.
+SMALL_CLASSES = 16
 
 
 def units_of_weight(raw: bytes) -> np.ndarray:
@@ -167,12 +170,23 @@ def first_of_band(bands: DataFrame, order: Column) -> DataFrame:
 
 
 def across_classes(bands: DataFrame, classes: DataFrame) -> DataFrame:
-    """(src, dst) in bands that span classes: two documents of different classes beside all members of others."""
+    """(src, dst) in bands that span classes: documents of a few classes beside all members of others.
+
+    These are one of the largest class and one of each of the smallest. The hash
+    picks another document of a class in every band.
+    """
     known = bands.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     span = known.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    mixed = stored(known.join(stored(span.where("low < high")), "band"))
-    heads = mixed.where("class_id in (low, high)").groupBy("band", F.col("class_id").alias("head_class"))
-    heads = stored(heads.agg(F.min("doc_id").alias("src")))
+    mixed = stored(known.join(stored(span.where("low < high").select("band")), "band"))
+    parts = mixed.groupBy("band", F.col("class_id").alias("head_class")).agg(
+        F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("src"), F.count("*").alias("members")
+    )
+    parts = stored(parts)
+    largest = parts.groupBy("band").agg(F.max(F.struct("members", "head_class", "src")).alias("part"))
+    by_size = Window.partitionBy("band").orderBy("members", F.xxhash64("head_class", "band"))
+    smallest = parts.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= SMALL_CLASSES)
+    heads = smallest.select("band", "head_class", "src").union(largest.select("band", "part.head_class", "part.src"))
+    heads = stored(heads.distinct())
     return mixed.join(heads, "band").where("class_id <> head_class").select("src", F.col("doc_id").alias("dst"))
 
 

@@ -159,6 +159,20 @@ def test_near_duplicates_match_brute_force(spark, documents):
     assert {row.doc_id: row.class_id for row in found} == {i: root(i) for i in runs}
 
 
+def test_documents_close_to_one_member_of_a_large_class_join_it(spark):
+    base = [f"b{i}" for i in range(1004)]
+
+    def changed(places):
+        return " ".join(f"new{i}" if i in places else word for i, word in enumerate(base))
+
+    near = [changed({10 * i}) for i in range(100)]
+    loners = [changed({40 * i + 10 * shift for i in range(1, 24)}) for shift in range(4)]
+    members = [changed({40 + 10 * shift, 80 + 10 * shift}) for shift in range(4)]
+    docs = frame(spark, [*near[:50], *loners, *near[50:], *members])
+    classes = near_duplicates.near_duplicate_classes(docs).collect()
+    assert len(classes) == 108 and {row.class_id for row in classes} == {0}
+
+
 def test_one_document_of_each_class_stays(spark):
     docs = frame(spark, [LONG, LONG + " end", LONG, "other text", None, "x"], [3, 1, 1, 7, 8, None])
     kept = near_duplicates.keep_first_of_class(docs).collect()
