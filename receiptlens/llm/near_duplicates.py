@@ -8,10 +8,11 @@ estimates the weighted Jaccard similarity.
 
 Documents with equal signatures are one class from the start. The others meet
 in bands of coordinates: every member of a band is compared with the band's
-first document, never with all others. Bands that then still span several
-classes get a second look: a document of the largest class there and one of each of
-the smallest classes meet all members of other classes. Close calls are settled by the
-exact similarity of the texts. Linked documents and those linked through them share a class.
+most central document, never with all others. Bands that then still span several
+classes get a second look: they are split by further coordinates, and two documents of
+each part meet its members of other classes. So the pairs grow with the documents, not with
+the square of a group. Close calls are settled by the exact similarity of the
+texts. Linked documents and those linked through them share a class.
 
 Fewer than five words count as one run. Texts without words, null ones too, are
 copies of each other. Rows without an id get no class. Rows that repeat an id
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BinaryType, DoubleType
@@ -39,8 +40,8 @@ COORDINATES, BAND = 256, 8
 UNSURE = 0.11
 #: Documents whose darts are thrown together.
 TOGETHER = 128
-#: Small classes of a band whose documents meet all members of other classes.
-SMALL_CLASSES = 16
+#: Finer bands into which a band that spans classes is split, each in another way.
+FINER_BANDS = 4
 
 
 def units_of_weight(raw: bytes) -> np.ndarray:
@@ -162,32 +163,50 @@ def similar_pairs(pairs: DataFrame, signed: DataFrame, docs: DataFrame, similari
     return judged.where(F.col("share") > similarity + UNSURE).select("src", "dst").unionByName(exact.select("src", "dst"))
 
 
-def first_of_band(bands: DataFrame, order: Column) -> DataFrame:
-    """(src, dst): every member of a band beside the member that comes first in ``order``."""
-    heads = bands.groupBy("band").agg(F.min_by("doc_id", order).alias("src"), F.count("*").alias("members"))
-    heads = stored(heads.where("members > 1").drop("members"))
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """doc_id, band and weight for every band with several members.
+
+    The weight is the number of members in all bands of the document. It is high
+    for a document in the middle of a group, which is close to most of the others.
+    """
+    bands = signed.select("doc_id", F.explode("bands").alias("band"))
+    sizes = stored(bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"))
+    shared = stored(bands.join(sizes, "band"))
+    weights = stored(shared.groupBy("doc_id").agg(F.sum("members").alias("weight")))
+    return stored(shared.select("doc_id", "band").distinct().join(weights, "doc_id"))
+
+
+def beside_central(bands: DataFrame) -> DataFrame:
+    """(src, dst): the document of the highest weight in a band beside every other member."""
+    heads = stored(bands.groupBy("band").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("src")))
     return bands.join(heads, "band").where("doc_id <> src").select("src", F.col("doc_id").alias("dst"))
 
 
-def across_classes(bands: DataFrame, classes: DataFrame) -> DataFrame:
-    """(src, dst) in bands that span classes: documents of a few classes beside all members of others.
+def finer_band(number: int) -> Column:
+    """The band joined with two more coordinates, which the band and ``number`` choose."""
+    place = F.pmod(F.xxhash64("band", F.lit(number)), F.lit(COORDINATES - 1)).cast("int")
+    # A coordinate takes two bytes of the signature.
+    return F.xxhash64("band", F.lit(number), F.substring("signature", place * 2 + 1, F.lit(4)))
+
+
+def across_classes(bands: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
+    """(src, dst) of different classes that share a band.
 
-    These are one of the largest class and one of each of the smallest. The hash
-    picks another document of a class in every band.
+    Bands that span classes are split into finer ones, whose members are more alike. There, the
+    document of the highest weight and one that the hash picks meet all members of other classes.
     """
     known = bands.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     span = known.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    mixed = stored(known.join(stored(span.where("low < high").select("band")), "band"))
-    parts = mixed.groupBy("band", F.col("class_id").alias("head_class")).agg(
-        F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("src"), F.count("*").alias("members")
-    )
-    parts = stored(parts)
-    largest = parts.groupBy("band").agg(F.max(F.struct("members", "head_class", "src")).alias("part"))
-    by_size = Window.partitionBy("band").orderBy("members", F.xxhash64("head_class", "band"))
-    smallest = parts.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= SMALL_CLASSES)
-    heads = smallest.select("band", "head_class", "src").union(largest.select("band", "part.head_class", "part.src"))
-    heads = stored(heads.distinct())
-    return mixed.join(heads, "band").where("class_id <> head_class").select("src", F.col("doc_id").alias("dst"))
+    mixed = known.join(stored(span.where("low < high").select("band")), "band")
+    finer = F.explode(F.array(*[finer_band(number) for number in range(FINER_BANDS)]))
+    members = mixed.join(signed.select("doc_id", "signature"), "doc_id")
+    members = stored(members.select("doc_id", "class_id", "weight", finer.alias("band")))
+    one = F.struct(F.col("doc_id").alias("src"), F.col("class_id").alias("head_class"))
+    central = F.max_by(one, F.struct("weight", "doc_id"))
+    picked = F.min_by(one, F.xxhash64("doc_id", "band"))
+    heads = members.groupBy("band").agg(F.array_distinct(F.array(central, picked)).alias("heads"))
+    pairs = members.join(stored(heads), "band").select("doc_id", "class_id", F.inline("heads"))
+    return pairs.where("class_id <> head_class").select("src", F.col("doc_id").alias("dst"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -200,11 +219,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     members = content.join(copies, "content", "left")
     members = stored(members.select("doc_id", F.coalesce("first", "doc_id").alias("copy_of")))
     distinct = signed.join(members.select(F.col("copy_of").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    bands = distinct.select("doc_id", F.explode("bands").alias("band"))
-    links = similar_pairs(first_of_band(bands, F.col("doc_id")), signed, docs, similarity)
+    bands = shared_bands(distinct)
+    links = similar_pairs(beside_central(bands), signed, docs, similarity)
     linked = members.where("doc_id <> copy_of").select(F.col("doc_id").alias("src"), F.col("copy_of").alias("dst"))
     classes = connected_components(links.unionByName(linked)).toDF("doc_id", "class_id")
-    more = similar_pairs(across_classes(bands, classes), signed, docs, similarity)
+    more = similar_pairs(across_classes(bands, classes, signed), signed, docs, similarity)
     classes = connected_components(classes.toDF("src", "dst").unionByName(more)).toDF("doc_id", "class_id")
     ids = signed.select("doc_id").distinct()
     return ids.join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
