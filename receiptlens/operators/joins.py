@@ -33,6 +33,16 @@ def broadcast_parts_if_bounded(
     return tuple(F.broadcast(p) if n <= row_limit else p for p in parts)
 
 
+def stored_lookup(lookup: DataFrame) -> DataFrame:
+    """``lookup`` with one row per key, checkpointed so that a hot key of the other side can be split.
+
+    Adaptive execution splits a join's hot key over several tasks only if no
+    aggregate on that key runs in the stage of the join, as it
+    would for a lookup that is grouped or made distinct right there.
+    """
+    return lookup.checkpoint()
+
+
 def semi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Rows of ``left`` whose key appears in ``right``; never multiplies rows."""
     keys = right.select(F.col(right_key).alias("__semi_key"))

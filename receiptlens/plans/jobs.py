@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptlens.functions.columns import CANONICAL_STATUSES, epoch_millis_to_ntz, month_start
+from receiptlens.operators.joins import stored_lookup
 from receiptlens.operators.model import (
     ReceiptModel,
     build_receipt_items,
@@ -33,10 +34,15 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def publish_model(model: ReceiptModel, root: str, run_id: str) -> dict[str, int]:
-    """Write the four model tables as new versions; returns rows written per table."""
-    return {
-        name: sinks.publish(df, f"{root}/{name}", run_id) for name, df in model.tables().items()
-    }
+    """Write the four model tables as new versions; returns rows written per table.
+
+    None is committed before all are written, so a failed write leaves the former tables together.
+    """
+    tables = model.tables()
+    rows = {name: sinks.write_version(df, f"{root}/{name}", run_id) for name, df in tables.items()}
+    for name, df in tables.items():
+        sinks.commit_version(df.sparkSession, f"{root}/{name}", run_id, rows[name])
+    return rows
 
 
 def read_published_model(spark: SparkSession, root: str) -> ReceiptModel:
@@ -144,10 +150,10 @@ def export_partitioned_receipts(spark: SparkSession, feed_dir: str, root: str |
 def quarantine_reasons(receipts: DataFrame, users: DataFrame) -> DataFrame:
     """Every receipts-model row with the array of rules it breaks (empty when none).
 
-    The users lookup is aggregated to distinct ids first, so it joins one row
+    The users lookup is stored as distinct ids first, so it joins one row
     per user and the hot user is split by adaptive skew handling.
     """
-    known = users.select(F.col("id").alias("__uid")).distinct().withColumn("__known", F.lit(True))
+    known = stored_lookup(users.select(F.col("id").alias("__uid")).distinct()).withColumn("__known", F.lit(True))
     flagged = receipts.join(known, F.col("userId") == F.col("__uid"), "left")
     rules = [
         ("missing_purchase_date", F.col("purchaseDate").isNull()),

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptlens.functions.columns import parse_decimal
+from receiptlens.operators.joins import stored_lookup
 from receiptlens.operators.model import ReceiptModel
 from receiptlens.operators.sessions import sliding_window_peaks
 from receiptlens.operators.versions import latest_receipt_versions
@@ -98,7 +99,7 @@ def scan_time_features(
         F.avg((F.col("match_type") == "brand_code").cast("double")).alias("brand_code_share"),
         F.sum("quantityPurchased").alias("quantity_sum"),
     )
-    profile = users.groupBy("id").agg(
+    per_user = users.groupBy("id").agg(
         F.min("createdDate").alias("user_created"),
         F.max(F.col("active").cast("int")).alias("user_active"),
         F.max(
@@ -108,6 +109,7 @@ def scan_time_features(
             .otherwise(0)
         ).alias("user_signup_code"),
     ).withColumnRenamed("id", "userId")
+    profile = stored_lookup(per_user)
     activity = scans_in_hour_before(receipts)
     base = (
         examples.join(per_receipt, examples["id"] == per_receipt["receiptId"], "left")

@@ -148,8 +148,14 @@ class FeedPaths:
     receipts: str
 
     @staticmethod
-    def in_dir(directory: str, suffix: str = ".parquet") -> "FeedPaths":
-        """The feeds named user_docs, brand_docs and receipt_docs in one folder."""
+    def in_dir(directory: "str | FeedPaths", suffix: str = ".parquet") -> "FeedPaths":
+        """The feeds named user_docs, brand_docs and receipt_docs in one folder.
+
+        Paths that are given already stay as they are, so jobs also take
+        feeds with other names or in JSON Lines.
+        """
+        if isinstance(directory, FeedPaths):
+            return directory
         return FeedPaths(
             users=os.path.join(directory, "user_docs" + suffix),
             brands=os.path.join(directory, "brand_docs" + suffix),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from receiptlens.session import checkpoint_dir
+from receiptlens.sources.feeds import FeedPaths
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -46,9 +47,9 @@ def output_root(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/receiptlens/{job}"
 
 
-def feed_scope(feed_dir: str) -> str:
-    """A short stable name for the feed folder, so outputs of different feeds never mix."""
-    return hashlib.sha1(feed_dir.encode()).hexdigest()[:12]
+def feed_scope(feed: str | FeedPaths) -> str:
+    """A short stable name for the feed folder or paths, so outputs of different feeds never mix."""
+    return hashlib.sha1(str(feed).encode()).hexdigest()[:12]
 
 
 def _commit(spark: SparkSession, table_dir: str, run_id: str, part: str, path: str, rows: int) -> None:
@@ -68,21 +69,25 @@ def commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
         raise
 
 
-def publish(
-    df: DataFrame,
-    table_dir: str,
-    run_id: str,
-    partition_by: list[str] | None = None,
-) -> int:
-    """Write ``df`` as a new version of ``table_dir`` and commit it; returns its rows."""
-    spark = df.sparkSession
+def write_version(df: DataFrame, table_dir: str, run_id: str, partition_by: list[str] | None = None) -> int:
+    """Write ``df`` as a new version of ``table_dir`` that readers don't see yet; returns its rows."""
     path = f"{table_dir}/versions/{run_id}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    rows = spark.read.parquet(path).count()
-    _commit(spark, table_dir, run_id, "full", path, rows)
+    return df.sparkSession.read.parquet(path).count()
+
+
+def commit_version(spark: SparkSession, table_dir: str, run_id: str, rows: int) -> None:
+    """Make a written version the current one."""
+    _commit(spark, table_dir, run_id, "full", f"{table_dir}/versions/{run_id}", rows)
+
+
+def publish(df: DataFrame, table_dir: str, run_id: str, partition_by: list[str] | None = None) -> int:
+    """Write ``df`` as a new version of ``table_dir`` and commit it; returns its rows."""
+    rows = write_version(df, table_dir, run_id, partition_by)
+    commit_version(df.sparkSession, table_dir, run_id, rows)
     return rows
 
 
