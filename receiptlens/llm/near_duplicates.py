@@ -7,11 +7,11 @@ dart of each coordinate; two signatures agree in a share of coordinates that
 estimates the weighted Jaccard similarity.
 
 Documents with equal signatures are one class from the start. The others meet
-in bands of coordinates: every member of a band is compared with the band's
-most central document, never with all others. Bands that then still span several
-classes get a second look: they are split by further coordinates, and two documents of
-each part meet its members of other classes. So the pairs grow with the documents, not with
-the square of a group. Close calls are settled by the exact similarity of the
+in bands of coordinates. First every member of a band is compared with the band's
+most central document, which joins most of a large group. Then all documents that
+share a band but still are of different classes are compared with each other, so no
+link within a band is missed. In a large group of documents that are alike, but not alike enough,
+these pairs grow with the square of the group. Close calls are settled by the exact similarity of the
 texts. Linked documents and those linked through them share a class.
 
 Fewer than five words count as one run. Texts without words, null ones too, are
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BinaryType, DoubleType
@@ -40,8 +40,6 @@ COORDINATES, BAND = 256, 8
 UNSURE = 0.11
 #: Documents whose darts are thrown together.
 TOGETHER = 128
-#: Finer bands into which a band that spans classes is split, each in another way.
-FINER_BANDS = 4
 
 
 def units_of_weight(raw: bytes) -> np.ndarray:
@@ -182,31 +180,13 @@ def beside_central(bands: DataFrame) -> DataFrame:
     return bands.join(heads, "band").where("doc_id <> src").select("src", F.col("doc_id").alias("dst"))
 
 
-def finer_band(number: int) -> Column:
-    """The band joined with two more coordinates, which the band and ``number`` choose."""
-    place = F.pmod(F.xxhash64("band", F.lit(number)), F.lit(COORDINATES - 1)).cast("int")
-    # A coordinate takes two bytes of the signature.
-    return F.xxhash64("band", F.lit(number), F.substring("signature", place * 2 + 1, F.lit(4)))
-
-
-def across_classes(bands: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
-    """(src, dst) of different classes that share a band.
-
-    Bands that span classes are split into finer ones, whose members are more alike. There, the
-    document of the highest weight and one that the hash picks meet all members of other classes.
-    """
-    known = bands.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    span = known.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    mixed = known.join(stored(span.where("low < high").select("band")), "band")
-    finer = F.explode(F.array(*[finer_band(number) for number in range(FINER_BANDS)]))
-    members = mixed.join(signed.select("doc_id", "signature"), "doc_id")
-    members = stored(members.select("doc_id", "class_id", "weight", finer.alias("band")))
-    one = F.struct(F.col("doc_id").alias("src"), F.col("class_id").alias("head_class"))
-    central = F.max_by(one, F.struct("weight", "doc_id"))
-    picked = F.min_by(one, F.xxhash64("doc_id", "band"))
-    heads = members.groupBy("band").agg(F.array_distinct(F.array(central, picked)).alias("heads"))
-    pairs = members.join(stored(heads), "band").select("doc_id", "class_id", F.inline("heads"))
-    return pairs.where("class_id <> head_class").select("src", F.col("doc_id").alias("dst"))
+def across_classes(bands: DataFrame, classes: DataFrame) -> DataFrame:
+    """All (src, dst) of different classes that share a band."""
+    known = bands.join(classes, "doc_id", "left")
+    # Stored, so that Spark can split the join at a large band.
+    known = stored(known.select("band", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
+    pairs = known.toDF("band", "src", "one").join(known.toDF("band", "dst", "other"), "band")
+    return pairs.where("src < dst and one <> other").select("src", "dst")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -223,7 +203,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     links = similar_pairs(beside_central(bands), signed, docs, similarity)
     linked = members.where("doc_id <> copy_of").select(F.col("doc_id").alias("src"), F.col("copy_of").alias("dst"))
     classes = connected_components(links.unionByName(linked)).toDF("doc_id", "class_id")
-    more = similar_pairs(across_classes(bands, classes, signed), signed, docs, similarity)
+    more = similar_pairs(across_classes(bands, classes), signed, docs, similarity)
     classes = connected_components(classes.toDF("src", "dst").unionByName(more)).toDF("doc_id", "class_id")
     ids = signed.select("doc_id").distinct()
     return ids.join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
