@@ -1,9 +1,9 @@
 """License notices in documents, found by how well a known notice helps to compress them.
 
 The words around every cue, such as "license", are compressed with each known
-notice as a zstandard dictionary. Notices are ranked by the bytes they save and
+notice that they may hold as a zstandard dictionary. Notices are ranked by the bytes they save and
 compared with the passage word by word in that order. The one with the fewest
-differing words is reported with its place, if they are few enough.
+differing words, the longest of several, is reported with its place, if they are few enough.
 
 Null and empty texts hold no notice. A text may hold several, each reported
 once; repeated documents are reported each.
@@ -21,28 +21,66 @@ from pyspark.sql import DataFrame, SparkSession
 
 from receiptlens.llm.text import raw_texts, read_table
 
+#: Names by which notices call each license, by SPDX identifier.
+NAMES = {
+    "MIT": ("MIT License",),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0", "Apache-2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "BSD-2-Clause"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause"),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0", "MPL-2.0"),
+    "CC0-1.0": ("CC0 1.0", "CC0-1.0", "Creative Commons Zero v1.0 Universal"),
+}
+for family, title, versions in (
+    ("GPL", "GNU General Public License", ("2.0", "3.0")),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+    ("AGPL", "GNU Affero General Public License", ("3.0",)),
+):
+    for version in versions:
+        for short in dict.fromkeys((version, version.removesuffix(".0"))):
+            NAMES[f"{family}-{version}"] = NAMES.get(f"{family}-{version}", ()) + (
+                f"{title}, version {short}", f"{title} v{short}", f"{title} {short}", f"version {short} of the {title}",
+                f"GNU {family}v{short}", f"{family}v{short}", f"{family} v{short}", f"{family} version {short}", f"{family}-{short}",
+            )
+for kind, title in (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+):
+    NAMES[f"CC-{kind}-4.0"] = (f"CC {kind} 4.0", f"CC-{kind}-4.0", f"Creative Commons {title} 4.0")
+#: Short notices; each takes every name.
+FORMS = tuple(f"{verb}under {the}{{}}" for verb in ("", "Licensed ", "Released ", "Distributed ") for the in ("", "the ", "a "))
+FORMS += ("under the terms of the {}", "This work is licensed under the {}")
+GNU_HEADER = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
 #: Wording of common license notices, by SPDX identifier.
 NOTICES = (
-    ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("GPL-2.0", GNU_HEADER.format("", "2")),
+    ("GPL-3.0", GNU_HEADER.format("", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser ", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser ", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("Affero ", "3")),
+    *((license, form.format(name)) for license, names in NAMES.items() for name in names for form in FORMS),
+    *(
+        (license, f"SPDX-License-Identifier: {license}{end}")
+        for license in NAMES
+        for end in (("", "-only", "-or-later", "+") if "GPL" in license else ("",))
+    ),
 )
 #: Every notice holds one of these, in lower case.
-CUES = (b"license", b"licence", b"permission is hereby", b"redistribution and use", b"public domain")
+CUES = (
+    b"license", b"licence", b"permission is hereby", b"redistribution and use", b"public domain",
+    b"under apache", b"under the apache", b"under bsd", b"under the bsd", b"under mpl", b"under the mpl",
+    b"gpl", b"cc by", b"cc-by", b"cc0", b"creative commons",
+)
 #: Share of a notice's words that may differ.
 DIFFERENCE = 0.15
-WORD = re.compile(rb"\S+")
+WORD, DIGIT = re.compile(rb"\S+"), re.compile(rb"\d")
 FOUND = "doc_id long, license string, start long, end long, n_different int"
 
 
@@ -68,18 +106,18 @@ def closest_span(notice: list[bytes], passage: list[bytes]) -> tuple[int, int, i
     return costs[end], starts[end], end
 
 
+def compressed_size(block: bytes, notice: list[bytes]) -> int:
+    """Bytes that the block takes when compressed with the notice as a dictionary."""
+    known = zstandard.ZstdCompressionDict(b" ".join(notice), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return len(zstandard.ZstdCompressor(level=3, dict_data=known).compress(block))
+
+
 class NoticeFinder:
     def __init__(self, notices: tuple[tuple[str, str], ...] = NOTICES):
         self.notices = [(name, list(map(plain_word, text.encode().split()))) for name, text in notices]
         self.reach = 2 * max(len(text.encode()) for _, text in notices)
-        self.plain = zstandard.ZstdCompressor(level=3)
-        self.primed = [
-            zstandard.ZstdCompressor(
-                level=3,
-                dict_data=zstandard.ZstdCompressionDict(b" ".join(words), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-            )
-            for _, words in self.notices
-        ]
+        self.words = [frozenset(words) for _, words in self.notices]
+        self.versions = [frozenset(filter(DIGIT.search, words)) for words in self.words]
 
     def find(self, raw: bytes) -> Iterator[tuple[str, int, int, int]]:
         """(license, start, end, differing words) of each notice; places are byte offsets."""
@@ -100,20 +138,20 @@ class NoticeFinder:
 
     def match(self, passage: list[bytes]) -> tuple[str, int, int, int] | None:
         """The notice that the passage holds, the place of its words and how many differ."""
-        block, present = b" ".join(passage), set(passage)
-        size = len(self.plain.compress(block))
-        saved = [size - len(primed.compress(block)) for primed in self.primed]
-        best = None
-        for choice in np.argsort([-value for value in saved], kind="stable"):
-            name, notice = self.notices[choice]
-            allowed = DIFFERENCE * len(notice)
-            if saved[choice] <= 0 or sum(word not in present for word in notice) > allowed:
+        block, present = b" ".join(passage), frozenset(passage)
+        # A notice of another version is another license, so words with digits may not differ.
+        possible = [
+            notice
+            for notice, words, versions in zip(self.notices, self.words, self.versions)
+            if versions <= present and len(words - present) <= DIFFERENCE * len(notice[1])
+        ]
+        best, longest = None, 0
+        for name, notice in sorted(possible, key=lambda notice: compressed_size(block, notice[1])):
+            if best and best[3] == 0 and len(notice) <= longest:
                 continue
             different, first, end = closest_span(notice, passage)
-            if different <= allowed and (best is None or different < best[3]):
-                best = name, first, end, different
-            if different == 0:
-                break
+            if different <= DIFFERENCE * len(notice) and (best is None or (different, -len(notice)) < (best[3], -longest)):
+                best, longest = (name, first, end, different), len(notice)
         return best
 
 
