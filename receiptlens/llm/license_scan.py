@@ -121,20 +121,26 @@ class NoticeFinder:
 
     def find(self, raw: bytes) -> Iterator[tuple[str, int, int, int]]:
         """(license, start, end, differing words) of each notice; places are byte offsets."""
-        lower, done = raw.lower(), 0
-        while cues := [at for cue in CUES if (at := lower.find(cue, done)) >= 0]:
+        lower, done, after = raw.lower(), 0, 0
+        while cues := [at for cue in CUES if (at := lower.find(cue, after)) >= 0]:
             cue = min(cues)
             # Whole words around the cue, on either side as many bytes as the longest notice may take.
             words = [
                 place.span()
                 for place in WORD.finditer(raw, max(done, cue - self.reach), cue + self.reach)
             ]
-            found = self.match([plain_word(raw[start:end]) for start, end in words])
-            done = cue + 1
-            if found:
+            passage = [plain_word(raw[start:end]) for start, end in words]
+            found = self.match(passage)
+            # The first notice counts; those behind it are found by the search that goes on at its end.
+            while found and (earlier := self.match(passage[: found[1]])):
+                found = earlier
+            after = cue + 1
+            # A notice at the end of the passage may go on behind it, and has a cue of its own.
+            if found and (found[2] < len(words) or words[found[1]][0] <= cue or cue + self.reach >= len(raw)):
                 name, first, end, different = found
                 yield name, words[first][0], words[end - 1][1], different
-                done = max(done, words[end - 1][1])
+                done = words[end - 1][1]
+                after = max(after, done)
 
     def match(self, passage: list[bytes]) -> tuple[str, int, int, int] | None:
         """The notice that the passage holds, the place of its words and how many differ."""

@@ -35,3 +35,18 @@ def test_usual_wordings_are_known(finder, text, license):
 
 def test_other_versions_and_plain_words_are_no_notice(finder):
     assert not list(finder.find(b"Licensed under the Apache License, Version 1.1. A driving license, under the sun."))
+
+
+def test_notices_that_stand_close_together_are_all_found(finder):
+    notices = [
+        ("MIT", "Released under the MIT License."),
+        ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+        ("GPL-3.0", f"Under the terms of the GNU General Public License {GNU} 3 of the License"),
+        ("MIT", "Licensed under the MIT License."),
+        ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ]
+    for order in (notices, notices[::-1], notices * 4):
+        text = " ".join(notice for _, notice in order)
+        found = list(finder.find(text.encode()))
+        assert [name for name, *_ in found] == [name for name, _ in order]
+        assert [text[start:end] for _, start, end, _ in found] == [notice for _, notice in order]
