@@ -65,8 +65,26 @@ def remaining_lengths(numbers: np.ndarray) -> list[np.ndarray]:
     return [np.sqrt(squares[end:].sum(axis=0)) * (1 + 1e-9) for end in ends]
 
 
-def best_matches(query: np.ndarray, rests: list[float], numbers: np.ndarray, lengths: list[np.ndarray], k: int):
-    """Positions and scores of all candidates that may be among the k best, ties included."""
+def kth_best(scores: np.ndarray, owners: np.ndarray | None, k: int) -> float:
+    """The k-th best score, counting only the best one of each owner; the least if there are fewer owners."""
+    if owners is not None:
+        order = np.lexsort((-scores, owners))
+        scores = scores[order][np.diff(owners[order], prepend=-1) != 0]
+    return np.partition(scores, -k)[-k] if len(scores) > k else scores.min()
+
+
+def best_matches(
+    query: np.ndarray,
+    rests: list[float],
+    numbers: np.ndarray,
+    lengths: list[np.ndarray],
+    owners: np.ndarray | None,
+    k: int,
+):
+    """Positions and scores of all candidates that may be among the k best, ties included.
+
+    ``owners`` numbers the ids of the candidates if some repeat; an id then takes one of the k places.
+    """
     alive = np.arange(numbers.shape[1])
     scores = np.zeros(len(alive), numbers.dtype)
     for block, rest in enumerate(rests):
@@ -75,7 +93,7 @@ def best_matches(query: np.ndarray, rests: list[float], numbers: np.ndarray, len
         scores = scores + query[part] @ columns
         if len(alive) > k:
             slack = rest * lengths[block][alive]
-            least = np.partition(scores - slack, -k)[-k]
+            least = kth_best(scores - slack, None if owners is None else owners[alive], k)
             stays = scores + slack >= least
             alive, scores = alive[stays], scores[stays]
     return alive, scores
@@ -85,7 +103,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = BEST) -> DataFrame:
     """query_id, rank, vec_id and score of each query's k best other vectors.
 
     Both inputs have ``id`` and ``vector``. The stated queries meet all vectors
-    block by block, and every pair of blocks passes on only k rows per query.
+    block by block, and every pair of blocks passes on only the k best ids per query.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,13 +118,17 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = BEST) -> DataFrame:
                 kind = np.float64 if largest < 2**53 else np.int64
                 numbers, queries_ = numbers.astype(kind), queries_.astype(kind)
                 lengths, rests = remaining_lengths(numbers), remaining_lengths(queries_)
+                different, owners = np.unique(ids, return_inverse=True)
+                owners = owners if len(different) < len(ids) else None
                 found = []
                 for place, query_id in enumerate(asked):
                     # One more than k, since the query itself may be among them.
-                    at, scores = best_matches(queries_[:, place], [r[place] for r in rests], numbers, lengths, k + 1)
+                    rest = [r[place] for r in rests]
+                    at, scores = best_matches(queries_[:, place], rest, numbers, lengths, owners, k + 1)
                     other = ids[at] != query_id
                     at, scores = ids[at][other], scores[other].astype(np.int64)
-                    top = np.lexsort((at, -scores))[:k]
+                    order = np.lexsort((at, -scores))
+                    top = order[np.sort(np.unique(at[order], return_index=True)[1])[:k]]
                     found.append((np.full(len(top), query_id), at[top], scores[top]))
                 columns = [np.concatenate(column) for column in zip(*found)]
                 yield pa.RecordBatch.from_pydict(dict(zip(("query_id", "vec_id", "score"), columns)))

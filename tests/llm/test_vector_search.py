@@ -23,3 +23,18 @@ def test_search_matches_full_comparison(spark):
         best = sorted((-int(s), i) for i, s in enumerate(scores) if i != query)[:10]
         expected += [(query, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
     assert [tuple(row) for row in found] == expected
+
+
+def test_repeated_ids_take_one_place_each(spark):
+    chance = random.Random(4)
+    rows = [(i, [chance.gauss(0, 1) for _ in range(40)]) for i in range(60)]
+    once = spark.createDataFrame(rows, "id long, vector array<float>")
+    queries = once.where("id < 5")
+    expected = vector_search.search(once, queries).orderBy("query_id", "rank").collect()
+    assert len(expected) == 50
+    many = spark.createDataFrame(rows * 12, once.schema).coalesce(1)
+    assert vector_search.search(many, queries).orderBy("query_id", "rank").collect() == expected
+    # Weaker vectors of the same ids change nothing where the best one counts.
+    zeros = spark.createDataFrame([(i, [0.0] * 40) for i, _ in rows], once.schema)
+    mixed = vector_search.search(once.unionByName(zeros).coalesce(1), queries).orderBy("query_id", "rank").collect()
+    assert mixed == expected
