@@ -123,7 +123,7 @@ def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
 
 @arrow_udf(DoubleType())
 def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Exact similarity of two sets of hashed runs of words."""
+    """Exact weighted similarity of two documents, from their units of weight."""
     shares = []
     for one, other in zip(left.to_pylist(), right.to_pylist()):
         one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
@@ -133,10 +133,8 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 @arrow_udf(BinaryType())
-def run_set(texts: pa.Array) -> pa.Array:
-    words = [word_hashes(raw) for raw in raw_texts(texts)]
-    runs = [np.unique(rolling_hashes(row, min(WORDS, max(1, len(row))))) for row in words]
-    return pa.array([(row if len(row) else np.zeros(1, np.uint64)).tobytes() for row in runs], pa.binary())
+def unit_set(texts: pa.Array) -> pa.Array:
+    return pa.array([units_of_weight(raw).tobytes() for raw in raw_texts(texts)], pa.binary())
 
 
 def beside(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -156,7 +154,7 @@ def similar_pairs(pairs: DataFrame, signed: DataFrame, docs: DataFrame, similari
     unsure = judged.where(F.abs(F.col("share") - similarity) <= UNSURE).select("src", "dst")
     needed = unsure.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
-    sets = stored(texts.select("doc_id", run_set("text").alias("runs")).dropDuplicates(["doc_id"]))
+    sets = stored(texts.select("doc_id", unit_set("text").alias("units")).dropDuplicates(["doc_id"]))
     exact = beside(unsure, sets).where(jaccard("one", "other") >= similarity)
     return judged.where(F.col("share") > similarity + UNSURE).select("src", "dst").unionByName(exact.select("src", "dst"))
 

@@ -24,3 +24,9 @@ def test_near_copies_are_found_among_documents_of_one_template(spark, monkeypatc
     # About 0.7 alike across pairs, 0.9 within a pair.
     texts = [" ".join(template + words(f"p{i // 2}", 50) + words(f"d{i}", 15)) for i in range(80)]
     assert classes_of(spark, texts) == {i: i - i % 2 for i in range(80)}
+
+
+def test_repeats_count_in_close_calls_too(spark):
+    text = words("a", 400)
+    # The repeated passage adds 140 runs that the other text holds only once: 396 of 536 are common.
+    assert classes_of(spark, [" ".join(text), " ".join(text + text[:140])]) == {0: 0, 1: 1}
