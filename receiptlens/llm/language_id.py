@@ -20,10 +20,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from receiptlens.llm.text import bounded_sample, read_table, remainder_of_id
+from receiptlens.llm.text import read_table, remainder_of_id
 
 PROFILE = 400
-#: Documents that profiles are learned from, at most.
+#: Documents that each language's profile is learned from, about, if it has more.
 MOST_EXAMPLES = 20_000
 HOLD_OUT, HELD_OUT = 4, 2
 UNKNOWN = "und"
@@ -111,10 +111,18 @@ def predict_language(text: Column, profiles: dict[str, list[int]], size: int = P
     return predict.asNondeterministic()(text)
 
 
+def examples_of_each(docs: DataFrame, most: int) -> DataFrame:
+    """All rows of a language, or about ``most`` of them picked by a hash of their id if there are more."""
+    docs = docs.select("doc_id", "lang", "text")
+    sizes = docs.groupBy("lang").agg(F.count("*").alias("size"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    return docs.join(F.broadcast(sizes), "lang").where(place * F.col("size") < 1_000_000 * most).drop("size")
+
+
 def identify_languages(docs: DataFrame, most: int = MOST_EXAMPLES) -> DataFrame:
     """doc_id, held_out, lang_pred and score; learns from rows with a language that are not held out."""
     held_out = remainder_of_id("doc_id", HOLD_OUT) == HELD_OUT
-    examples = bounded_sample(docs.where(~held_out & F.col("lang").isNotNull()), "doc_id", most)
+    examples = examples_of_each(docs.where(~held_out & F.col("lang").isNotNull()), most)
     found = docs.select(
         "doc_id", held_out.alias("held_out"), predict_language(F.col("text"), learn_profiles(examples)).alias("found")
     )
