@@ -151,9 +151,10 @@ def pack_documents(
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     placed = stored(rows.mapInArrow(first_pass, PLACED))
-    left = placed.where("not closed").select("doc_id", "piece", "start", "length", "ids")
+    left = placed.where("not closed")
     tasks = 1 + left.select("length").count() // REPACKED
-    again = left.repartition(tasks, "doc_id", "piece").mapInArrow(second_pass, PLACED)
+    # No two pieces share their place, while ids may be missing or repeat.
+    again = left.repartition(tasks, "sequence_id", "offset").mapInArrow(second_pass, PLACED)
     return placed.where("closed").unionByName(again).drop("closed")
 
 
