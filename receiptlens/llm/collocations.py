@@ -3,7 +3,8 @@
 Phrases are counted in a trie over word ids with hash tables below. A table starts with
 whole phrases and, when it grows too large, bursts into a subtree for each
 first word. When a task holds too many phrases, its largest subtrees leave as sorted
-runs, and Spark merges the runs of all tasks by the phrases' first two words.
+runs, and Spark merges the runs of all tasks by the phrases' first word. A run is one row, so it takes
+little space on its way. Runs of very frequent first words are split by the second.
 
 Most phrases are rare, and no frequent one holds a rare word or a rare
 pair. So words are counted first, then pairs of frequent words, then longer phrases
@@ -16,6 +17,8 @@ A null text is empty, and a null language counts as ``und``. Repeated rows count
 
 from __future__ import annotations
 
+import gc
+import itertools
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -34,12 +37,14 @@ AT_LEAST, BEST = 30, 2_000
 ABSORBED = 80
 #: Size of the table of frequent phrases in bits (16 MB), sent in rows of ``ROW`` bits.
 CELLS, ROW = 2**27, 2**15
+#: Runs of a first word that makes up more than one in ``HOT`` words are split into ``SPLITS``.
+HOT, SPLITS = 1_000, 256
 #: Phrases at which a hash table bursts, and at which a task sends away subtrees.
 BURST, HELD = 20_000, 1_000_000
 #: Different words that a task remembers before it starts anew.
 KNOWN = 1_500_000
 #: Bytes of text that are split into words at once.
-TOGETHER = 4_000_000
+TOGETHER = 8_000_000
 
 #: A-Z become lower case, and every mark that ends a piece becomes a full stop.
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
@@ -58,19 +63,23 @@ class PhraseTrie:
     def __len__(self) -> int:
         return len(self.table) if self.table is not None else sum(map(len, self.subtrees.values()))
 
-    def add(self, phrases: Iterable[tuple[int, ...]]) -> None:
-        if self.table is None:
-            rests = defaultdict(list)
-            for phrase in phrases:
-                rests[phrase[0]].append(phrase[1:])
-            for first, found in rests.items():
-                self.subtree(first).add(found)
-            return
-        self.table.update(phrases)
-        if len(self.table) > BURST and self.levels:
-            table, self.table = self.table, None
-            for phrase, count in table.items():
-                self.subtree(phrase[0]).table[phrase[1:]] = count
+    def add(self, phrases: np.ndarray) -> None:
+        """Count phrases given as columns: the first row holds their first words, and so on."""
+        if self.table is not None:
+            self.table.update(zip(*phrases.tolist()))
+            if len(self.table) > BURST and self.levels:
+                self.burst()
+        elif phrases.size:
+            phrases = phrases[:, np.argsort(phrases[0], kind="stable")]
+            starts = np.flatnonzero(np.diff(phrases[0], prepend=-1))
+            ends = np.append(starts[1:], phrases.shape[1]).tolist()
+            for first, start, end in zip(phrases[0, starts].tolist(), starts.tolist(), ends):
+                self.subtree(first).add(phrases[1:, start:end])
+
+    def burst(self) -> None:
+        table, self.table = self.table, None
+        for phrase, count in table.items():
+            self.subtree(phrase[0]).table[phrase[1:]] = count
 
     def subtree(self, first: int) -> PhraseTrie:
         if first not in self.subtrees:
@@ -84,20 +93,17 @@ class PhraseTrie:
             for rest, count in subtree.items():
                 yield (first, *rest), count
 
-    def shed(self, keep: int) -> Iterator[tuple[tuple[int, ...], int]]:
-        """Remove the largest subtrees until at most ``keep`` phrases are left; returns theirs."""
+    def shed(self, keep: int = 0) -> Iterator[tuple[int, list[tuple[tuple[int, ...], int]]]]:
+        """Remove the largest subtrees until at most ``keep`` phrases are left; returns first words and what follows."""
         if self.table is not None:
-            table, self.table = self.table, Counter()
-            yield from table.items()
-            return
+            self.burst()
         left = len(self)
         for first in sorted(self.subtrees, key=lambda first: len(self.subtrees[first]), reverse=True):
             if left <= keep:
                 break
-            subtree = self.subtrees.pop(first)
-            left -= len(subtree)
-            for rest, count in subtree.items():
-                yield (first, *rest), count
+            rests = list(self.subtrees.pop(first).items())
+            left -= len(rests)
+            yield first, rests
 
 
 class WordIds(dict):
@@ -135,72 +141,113 @@ def joined_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes
     yield from ((name, b".".join(texts)) for name, texts in waiting.items())
 
 
-def phrases_in(ids: np.ndarray, allowed: np.ndarray, part: int, size: int) -> Iterator[tuple[int, ...]]:
-    """Phrases of ``size`` words of which every run of ``part`` words is allowed."""
+def phrases_in(ids: np.ndarray, allowed: np.ndarray, part: int, size: int) -> np.ndarray:
+    """Phrases of ``size`` words, one a column, of which every run of ``part`` words is allowed."""
     count = len(ids) - size + 1
     if count <= 0:
-        return iter(())
+        return np.empty((size, 0), np.int64)
     valid = allowed[:count].copy()
     for later in range(1, size - part + 1):
         valid &= allowed[later : later + count]
     starts = np.flatnonzero(valid)
-    return zip(*(ids[starts + place].tolist() for place in range(size)))
-
-
-def sorted_run(lang: str, counts: Iterable[tuple[tuple[int, ...], int]], names: list[bytes]) -> Iterator[pa.RecordBatch]:
-    run = sorted((b" ".join([names[word] for word in phrase]), count) for phrase, count in counts)
-    for start in range(0, len(run), 100_000):
-        phrases, numbers = zip(*run[start : start + 100_000])
-        yield pa.RecordBatch.from_pydict(
-            {
-                "lang": pa.array([lang] * len(phrases), pa.string()),
-                "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                "count": pa.array(numbers, pa.int64()),
-            }
-        )
-
-
-def frequent_phrases(docs: DataFrame, sizes: tuple[int, ...], part: int, table: np.ndarray | None, least: int) -> DataFrame:
+    return np.stack([ids[starts + place] for place in range(size)])
+
+
+def sorted_runs(
+    lang: str, subtrees: Iterable[tuple[int, list[tuple[tuple[int, ...], int]]]], words: WordIds, hot: set[bytes]
+) -> Iterator[tuple[str, bytes, int, bytes, str]]:
+    """(language, first word, split, what follows it line by line, counts) of every subtree."""
+    names, hashes = words.names, words.hashes
+    for first, rests in subtrees:
+        runs = {0: rests}
+        if names[first] in hot:
+            runs = defaultdict(list)
+            for rest, count in rests:
+                runs[int(hashes[rest[0]]) % SPLITS].append((rest, count))
+        for split, run in runs.items():
+            counts = {b" ".join(map(names.__getitem__, rest)): count for rest, count in run}
+            texts = sorted(counts)
+            yield lang, names[first], split, b"\n".join(texts), " ".join(map(str, map(counts.__getitem__, texts)))
+
+
+def run_batches(runs: Iterator[tuple[str, bytes, int, bytes, str]]) -> Iterator[pa.RecordBatch]:
+    while rows := list(itertools.islice(runs, 10_000)):
+        langs, firsts, splits, rests, counts = zip(*rows)
+        texts = [pa.array(column, pa.binary()).cast(pa.string()) for column in (firsts, rests)]
+        columns = [pa.array(langs, pa.string()), texts[0], pa.array(splits, pa.int32()), texts[1], pa.array(counts, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "first", "split", "rests", "counts"])
+
+
+def frequent_phrases(
+    docs: DataFrame, sizes: tuple[int, ...], part: int, table: np.ndarray | None, hot: dict[str, set[bytes]], least: int
+) -> DataFrame:
     """(lang, phrase, count) of all phrases of these sizes that occur ``least`` times or more.
 
     Only phrases are counted whose runs of ``part`` words are in the table, if there is one.
-    Without a table, an empty phrase tells the number of words.
+    Without a table, an empty phrase tells the number of words. ``hot`` holds each language's most frequent words.
     """
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, tries = WordIds(), defaultdict(lambda: PhraseTrie(min(sizes) - 1))
-        totals = Counter()
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, int, bytes, str]]:
+        # Single words are kept below a full stop, as if they followed one, and split like those after a frequent word.
+        words, tries = WordIds(), defaultdict(lambda: PhraseTrie(max(1, min(sizes) - 1)))
+        totals, most = Counter(), 0
         for lang, raw in joined_texts(batches):
             found = raw.translate(LETTERS).replace(b".", b" . ").split()
             ids = np.fromiter(map(words.__getitem__, found), np.int64, len(found))
+            del found
             inside = ids > 0
             if table is None:
-                allowed = inside
                 totals[lang] += int(inside.sum())
+                counted = [np.stack([np.zeros(int(inside.sum()), np.int64), ids[inside]])]
             else:
                 places = cells(words.hashes[ids], part, lang)
                 allowed = (table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                 for later in range(part):
                     allowed &= inside[later : later + len(allowed)]
-            for size in sizes:
-                tries[lang].add(phrases_in(ids, allowed, part, size))
-            if sum(map(len, tries.values())) > HELD:
+                counted = [phrases_in(ids, allowed, part, size) for size in sizes]
+            for phrases in counted:
+                tries[lang].add(phrases)
+                most += phrases.shape[1]
+            full = len(words) > KNOWN
+            if most > HELD:
+                most = sum(map(len, tries.values()))
+            if full or most > HELD:
                 for name, trie in tries.items():
-                    yield from sorted_run(name, trie.shed(len(trie) // 2), words.names)
-            if len(words) > KNOWN:
-                for name, trie in tries.items():
-                    yield from sorted_run(name, trie.items(), words.names)
+                    yield from sorted_runs(name, trie.shed(0 if full else len(trie) // 2), words, hot.get(name, {b"."}))
+            if full:
                 words = WordIds()
-                tries.clear()
         for name, trie in tries.items():
-            yield from sorted_run(name, trie.items(), words.names)
+            yield from sorted_runs(name, trie.shed(), words, hot.get(name, {b"."}))
         for name, total in totals.items():
-            yield from sorted_run(name, [((), total)], words.names)
-
-    found = docs.mapInArrow(runs, "lang string, phrase string, count long")
-    merged = found.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix")
-    counts = merged.groupBy("lang", "prefix", "phrase").agg(F.sum("count").alias("count"))
-    return stored(counts.where(F.col("count") >= least).drop("prefix"))
+            yield name, b".", 0, b"", str(total)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Millions of small tuples without cycles: looking for cycles among them takes a quarter of the time.
+        gc.disable()
+        try:
+            yield from run_batches(runs(batches))
+        finally:
+            gc.enable()
+
+    found = docs.mapInArrow(find, "lang string, first string, split int, rests string, counts string")
+    # The number is given since a run takes far more room once unpacked than Spark sees.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["lang", "first", "split"]
+    merged = found.repartition(partitions, *keys)
+    pairs = F.arrays_zip(F.split("rests", "\n").alias("rest"), F.split("counts", " ").alias("count"))
+    merged = merged.select(*keys, F.explode(pairs).alias("pair")).select(*keys, "pair.rest", F.col("pair.count").cast("long").alias("count"))
+    counts = merged.groupBy(*keys, "rest").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    phrase = F.when(F.col("first") == ".", F.col("rest")).otherwise(F.concat_ws(" ", "first", "rest"))
+    return stored(counts.select("lang", phrase.alias("phrase"), "count"))
+
+
+def most_frequent(words: DataFrame) -> dict[str, set[bytes]]:
+    """Words that make up more than one in ``HOT`` of their language's, so fewer than ``HOT`` each."""
+    totals = words.where("phrase = ''").select("lang", F.col("count").alias("total"))
+    found: dict[str, set[bytes]] = defaultdict(set)
+    for lang, phrase in words.join(totals, "lang").where(F.col("count") > F.col("total") / HOT).select("lang", "phrase").collect():
+        found[lang].add(phrase.encode())
+    return dict(found)
 
 
 def table_of(phrases: DataFrame, size: int) -> np.ndarray:
@@ -263,9 +310,10 @@ def collocations(docs: DataFrame, least: int = AT_LEAST, best: int = BEST) -> Da
     The score is two million times a, divided by l + r.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    words = frequent_phrases(texts, (1,), 1, None, least)
-    pairs = frequent_phrases(texts, (2,), 1, table_of(words.where("phrase <> ''"), 1), least)
-    longer = frequent_phrases(texts, (3, 4), 2, table_of(pairs, 2), least)
+    words = frequent_phrases(texts, (1,), 1, None, {}, least)
+    hot = most_frequent(words)
+    pairs = frequent_phrases(texts, (2,), 1, table_of(words.where("phrase <> ''"), 1), hot, least)
+    longer = frequent_phrases(texts, (3, 4), 2, table_of(pairs, 2), hot, least)
     candidates = pairs.unionByName(longer).withColumnRenamed("count", "a")
     kept = cut_scores(not_absorbed(candidates), words.unionByName(pairs).unionByName(longer))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from receiptlens.llm import collocations as module
@@ -81,9 +82,12 @@ def test_shedding_keeps_all_counts(monkeypatch):
     chance, trie, gone = random.Random(1), PhraseTrie(2), Counter()
     phrases = [tuple(chance.randint(1, 4) for _ in range(chance.choice([3, 4]))) for _ in range(2_000)]
     for start in range(0, len(phrases), 100):
-        trie.add(phrases[start : start + 100])
-        for phrase, count in trie.shed(40):
-            gone[phrase] += count
+        for size in (3, 4):
+            some = [phrase for phrase in phrases[start : start + 100] if len(phrase) == size]
+            trie.add(np.array(some).T)
+        for first, rests in trie.shed(40):
+            for rest, count in rests:
+                gone[(first, *rest)] += count
         assert len(trie) <= 40
     for phrase, count in trie.items():
         gone[phrase] += count
