@@ -7,6 +7,8 @@ appending to them, and returns a small summary DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,27 @@ def build_receipt_model(spark: SparkSession, feed_dir: str, root: str | None = N
     )
 
 
+def load_json_lines_feeds(spark: SparkSession, paths: FeedPaths, root: str) -> DataFrame:
+    """Build and publish the model from feeds in JSON Lines; returns how far each column is filled.
+
+    Fields that the declared schemas don't name are found in a first pass over all files, those within receipt
+    lines too. They become columns and count when duplicates are dropped. A malformed line fails the job
+    before anything is committed. The result has (table_name, column_name, model_rows, filled).
+    """
+    model = ReceiptModel.from_raw(
+        read_users(spark, paths.users, "json"), read_brands(spark, paths.brands, "json"), read_receipts(spark, paths.receipts, "json")
+    )
+    publish_model(model, root, sinks.new_run_id())
+    parts = []
+    for name, table in read_published_model(spark, root).tables().items():
+        counts = [F.count(f"`{column}`").alias(column) for column in table.columns]
+        # One row per table, turned into one per column.
+        row = table.agg(F.count(F.lit(1)).alias("model rows"), *counts)
+        filled = row.unpivot(["model rows"], [f"`{column}`" for column in table.columns], "column_name", "filled")
+        parts.append(filled.select(F.lit(name).alias("table_name"), "column_name", F.col("model rows").alias("model_rows"), "filled"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 BUSINESS_QUESTIONS = {
     "top_brands_latest_month": lambda m: business.top_brands_latest_month(m.receipts, m.items),
     "brand_rank_vs_prior_month": lambda m: business.brand_rank_vs_prior_month(m.receipts, m.items),
