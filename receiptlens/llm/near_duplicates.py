@@ -8,11 +8,12 @@ estimates the weighted Jaccard similarity.
 
 Documents with equal signatures are one class from the start. The others meet
 in bands of coordinates. First every member of a band is compared with the band's
-most central document, which joins most of a large group. Then all documents that
-share a band but still are of different classes are compared with each other, so no
-link within a band is missed. In a large group of documents that are alike, but not alike enough,
-these pairs grow with the square of the group. Close calls are settled by the exact similarity of the
-texts. Linked documents and those linked through them share a class.
+most central document, which joins most of a large group. Documents in bands that
+still span several classes get a second look. Two of them can only be similar enough if they
+have one of their rarest runs in common: with a similarity of 0.8, one among the rarest fifth
+of each. Only such pairs are compared, which misses no link, and documents that merely share a template
+don't meet. Close calls are settled by the exact similarity of the texts. Linked
+documents and those linked through them share a class.
 
 Fewer than five words count as one run. Texts without words, null ones too, are
 copies of each other. Rows without an id get no class. Rows that repeat an id
@@ -29,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import BinaryType, DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
 from receiptlens.llm.text import MIX, raw_texts, read_table, rolling_hashes, scramble, stored, word_hashes
 from receiptlens.operators.graph import connected_components
@@ -137,6 +138,13 @@ def unit_set(texts: pa.Array) -> pa.Array:
     return pa.array([units_of_weight(raw).tobytes() for raw in raw_texts(texts)], pa.binary())
 
 
+@arrow_udf(ArrayType(LongType()))
+def unit_list(texts: pa.Array) -> pa.Array:
+    units = [units_of_weight(raw) for raw in raw_texts(texts)]
+    offsets = np.cumsum([0, *map(len, units)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.uint64), *units]).view(np.int64))
+
+
 def beside(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """The pairs with both documents' value, as ``one`` and ``other``."""
     left, right = values.toDF("src", "one"), values.toDF("dst", "other")
@@ -178,13 +186,64 @@ def beside_central(bands: DataFrame) -> DataFrame:
     return bands.join(heads, "band").where("doc_id <> src").select("src", F.col("doc_id").alias("dst"))
 
 
-def across_classes(bands: DataFrame, classes: DataFrame) -> DataFrame:
-    """All (src, dst) of different classes that share a band."""
+def in_open_bands(bands: DataFrame, classes: DataFrame) -> DataFrame:
+    """(doc_id, class_id) of the documents in bands that span several classes."""
     known = bands.join(classes, "doc_id", "left")
-    # Stored, so that Spark can split the join at a large band.
     known = stored(known.select("band", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
-    pairs = known.toDF("band", "src", "one").join(known.toDF("band", "dst", "other"), "band")
-    return pairs.where("src < dst and one <> other").select("src", "dst")
+    spans = known.groupBy("band").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+    spans = stored(spans.where("least <> most").select("band"))
+    return stored(known.join(spans, "band", "left_semi").select("doc_id", "class_id").distinct())
+
+
+def rarest_shared_units(texts: DataFrame, similarity: float) -> DataFrame:
+    """(unit, doc_id, class_id, size, place) for the rarest units of each text, as far as other texts hold them.
+
+    ``place`` counts from 1 in order of rarity, where units that no other text holds come first. Two sets of that
+    similarity must meet within their first n - similarity * n + 1 units, n being a set's size.
+    """
+    rows = texts.select("doc_id", "class_id", unit_list("text").alias("units"))
+    rows = stored(rows.select("doc_id", "class_id", F.size("units").alias("size"), F.explode("units").alias("unit")))
+    holders = stored(rows.groupBy("unit").agg(F.count("*").alias("holders")).where("holders > 1"))
+    held = F.sort_array(F.collect_list(F.struct("holders", "unit")))
+    shared = rows.join(holders, "unit").groupBy("doc_id", "class_id", "size").agg(held.alias("shared"))
+    reach = F.col("size") - F.ceil(F.lit(similarity - 1e-9) * F.col("size")) + 1
+    left = (reach - F.col("size") + F.size("shared")).cast("int")
+    rare = F.slice("shared", F.lit(1), F.greatest(left, F.lit(0)))
+    rows = shared.select("*", F.posexplode(rare).alias("after", "rare"))
+    place = F.col("after") + 1 + F.col("size") - F.size("shared")
+    return stored(rows.select("rare.unit", "doc_id", "class_id", "size", place.alias("place")))
+
+
+def across_classes(open_docs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """(src, dst) of different classes that may be similar enough by their sizes and their rarest common unit."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"]).join(open_docs, "doc_id")
+    rare = rarest_shared_units(texts, similarity)
+    sizes = rare.groupBy("unit", "class_id").agg(F.count("*").alias("members"))
+    largest = sizes.groupBy("unit").agg(F.max_by("class_id", F.struct("members", "class_id")).alias("largest"), F.count("*").alias("classes"))
+    largest = stored(largest.where("classes > 1").drop("classes"))
+    rare = stored(rare.join(largest, "unit").select(*rare.columns, (F.col("class_id") == F.col("largest")).alias("in_largest")))
+
+    # Two sets need at least this share of both sizes together in common.
+    share = similarity / (1 + similarity) - 1e-9
+    names = ("unit", "class_id", "doc_id", "size", "place")
+    shorter = rare.where(F.col("place") <= F.col("size") - F.ceil(F.lit(2 * share) * F.col("size")) + 1)
+    needed = F.ceil(F.lit(share) * (F.col("size") + F.col("other_size")))
+    possible = (
+        (F.col("class_id") != F.col("other_class_id"))
+        & (F.col("size") <= F.col("other_size"))
+        & (F.col("place") <= F.col("size") - needed + 1)
+        & (F.col("other_place") <= F.col("other_size") - needed + 1)
+    )
+
+    def beside_longer(short: DataFrame, long: DataFrame) -> DataFrame:
+        long = long.select("unit", *(F.col(name).alias(f"other_{name}") for name in names[1:]))
+        pairs = short.select(*names).join(long, "unit").where(possible)
+        return pairs.select(F.least("doc_id", "other_doc_id").alias("src"), F.greatest("doc_id", "other_doc_id").alias("dst"))
+
+    # One of the two is outside the unit's largest class, so the members of that class don't meet each other.
+    return beside_longer(shorter.where("not in_largest"), rare).unionByName(
+        beside_longer(shorter.where("in_largest"), rare.where("not in_largest"))
+    )
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -201,7 +260,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     links = similar_pairs(beside_central(bands), signed, docs, similarity)
     linked = members.where("doc_id <> copy_of").select(F.col("doc_id").alias("src"), F.col("copy_of").alias("dst"))
     classes = connected_components(links.unionByName(linked)).toDF("doc_id", "class_id")
-    more = similar_pairs(across_classes(bands, classes), signed, docs, similarity)
+    more = similar_pairs(across_classes(in_open_bands(bands, classes), docs, similarity), signed, docs, similarity)
     classes = connected_components(classes.toDF("src", "dst").unionByName(more)).toDF("doc_id", "class_id")
     ids = signed.select("doc_id").distinct()
     return ids.join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from receiptlens.llm.text import joined_batches, raw_texts, read_table, rolling_hashes, stored, word_hashes
+from receiptlens.llm.text import joined_batches, raw_texts, read_table, rolling_hashes, scramble, stored, word_hashes
 
 WINDOW, BLOCK = 50, 5
 #: Blocks that any window holds in a row, wherever it starts.
@@ -78,7 +78,7 @@ def anchors(docs: DataFrame) -> DataFrame:
 
 
 def windows_with(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Starts of all windows for which one of the places was chosen."""
+    """Which windows, by their start, have one of the places as their chosen run."""
     runs, least, _ = chosen_blocks(hashes)
     firsts = places[:, None] - BLOCK * np.arange(BLOCKS)
     inside = (firsts >= 0) & (firsts < len(least))
@@ -87,29 +87,37 @@ def windows_with(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
     starts = firsts[chosen][:, None] - np.arange(BLOCK)
     wanted = np.zeros(len(hashes) - WINDOW + 1, bool)
     wanted[starts[(starts >= 0) & (starts < len(wanted))]] = True
-    return np.flatnonzero(wanted)
+    return wanted
 
 
 def windows_around(texts: DataFrame) -> DataFrame:
-    """(window, doc_id, start) of every window whose chosen run is in the row's ``places``."""
+    """Every window whose chosen run is in the row's ``sources`` or ``repeats``: (window, check, doc_id, start, source, repeat).
+
+    ``window`` and ``check`` together are 96 bits of hash, so that no two different windows are taken for equal.
+    """
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
-            for doc_id, raw, places in zip(batch["doc_id"].to_pylist(), raw_texts(batch["text"]), batch["places"]):
+            columns = (batch["doc_id"].to_pylist(), raw_texts(batch["text"]), batch["sources"], batch["repeats"])
+            for doc_id, raw, sources, repeats in zip(*columns):
                 hashes = word_hashes(raw)
                 if len(hashes) < WINDOW:
                     continue
-                starts = windows_with(hashes, places.values.to_numpy())
+                source, repeat = (windows_with(hashes, places.values.to_numpy()) for places in (sources, repeats))
+                starts = np.flatnonzero(source | repeat)
                 yield {
                     "window": rolling_hashes(hashes, WINDOW, seed=1)[starts].view(np.int64),
+                    "check": (rolling_hashes(scramble(hashes), WINDOW, seed=2)[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32),
                     "doc_id": np.full(len(starts), doc_id, np.int64),
                     "start": starts.astype(np.int32),
+                    "source": source[starts],
+                    "repeat": repeat[starts],
                 }
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return joined_batches(near(batches))
 
-    return texts.mapInArrow(find, "window long, doc_id long, start int")
+    return texts.mapInArrow(find, "window long, check int, doc_id long, start int, source boolean, repeat boolean")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -119,13 +127,16 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     groups = found.groupBy("anchor").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("indexed").alias("indexed")
     )
-    shared = stored(groups.where("indexed and first < last").select("anchor"))
+    shared = stored(groups.where("indexed and first < last").select("anchor", "first", "last"))
     hits = found.select("anchor", "doc_id", "place").join(shared, "anchor")
-    places = hits.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    # A window can be the source of a repeat only if a later document has its run, and a repeat only if an earlier one has.
+    places = hits.groupBy("doc_id").agg(
+        F.collect_set(F.when(F.col("last") > F.col("doc_id"), F.col("place"))).alias("sources"),
+        F.collect_set(F.when(F.col("first") < F.col("doc_id"), F.col("place"))).alias("repeats"),
+    )
     windows = stored(windows_around(texts.join(places, "doc_id")))
-    first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    first = stored(first.where("first < last").select("window", "first"))
-    later = windows.join(first, "window").where("doc_id > first")
+    first = stored(windows.where("source").groupBy("window", "check").agg(F.min("doc_id").alias("first")))
+    later = windows.where("repeat").join(first, ["window", "check"]).where("doc_id > first")
     return later.groupBy("doc_id").agg(F.array_sort(F.collect_set("start")).alias("starts"))
 
 
