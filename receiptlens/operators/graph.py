@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 def _star(pairs: DataFrame, larger_only: bool) -> DataFrame:
     """Link the neighbours ``dst`` of every ``src`` to the smallest node among them all."""
     least = pairs.groupBy("src").agg(F.min("dst").alias("near"))
-    least = least.select("src", F.least("src", "near").alias("least"))
+    # Stored, so that Spark can split the join at a node with very many neighbours.
+    least = least.select("src", F.least("src", "near").alias("least")).checkpoint()
     linked = pairs.join(least, "src")
     if larger_only:
         return linked.where("dst > src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
