@@ -1,7 +1,7 @@
 """Receipt-feed streams: exactly-once ingestion and continuously updated counts.
 
 The receipt feed is read with Structured Streaming from a folder that receives
-delivery files (``receipt_docs*.parquet`` by default); file order is arrival
+deliveries (``receipt_docs*.parquet`` by default); file order is arrival
 order and the source's file log is the saved progress. Every stream writes
 through ``foreachBatch`` into an append-only table whose parts are named by
 micro-batch id (``sources.sinks.append_part``): a batch that runs again after a
@@ -29,9 +29,6 @@ from receiptlens.sources import sinks
 from receiptlens.sources.feeds import RECEIPT_DOC_SCHEMA, merge_declared
 
 DELIVERY_GLOB = "receipt_docs*.parquet"
-STATE_STORE_PROVIDER = (
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-)
 
 STREAM_RECEIPT_COLUMNS = (
     "id", "userId", "rewardsReceiptStatus", "totalSpent", "dateScanned", "modifyDate", "purchaseDate",
@@ -65,17 +62,15 @@ def receipt_stream(
 ) -> DataFrame:
     """The raw receipt documents of a delivery folder as a stream, in file (arrival) order.
 
-    Fields that the files carry beyond the declared ones are kept, as in batch reads.
+    A delivery is a file or, as Spark writes it, a folder of files. Fields that the
+    files carry beyond the declared ones are kept, as in batch reads.
     """
-    found = spark.read.option("pathGlobFilter", glob).option("mergeSchema", "true").parquet(source_dir).schema
-    reader = (
-        spark.readStream.schema(merge_declared(RECEIPT_DOC_SCHEMA, found))
-        .option("pathGlobFilter", glob)
-        .option("latestFirst", "false")
-    )
+    deliveries = f"{source_dir.rstrip('/')}/{glob}"
+    found = spark.read.option("mergeSchema", "true").parquet(deliveries).schema
+    reader = spark.readStream.schema(merge_declared(RECEIPT_DOC_SCHEMA, found)).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(deliveries)
 
 
 def _batch_writer(table_dir: str, finish=None):

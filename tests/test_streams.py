@@ -34,7 +34,7 @@ def feed():
     return feed_dir("sf0.001")
 
 
-@pytest.mark.parametrize(
+JOBS = pytest.mark.parametrize(
     "job,sql",
     [
         (stream_jobs.stream_receipt_ingest, stream_jobs_sql.STREAM_RECEIPT_INGEST_SQL),
@@ -44,6 +44,21 @@ def feed():
     ],
     ids=["ingest", "monthly_brand", "daily_status", "scan_bursts"],
 )
+
+
+@JOBS
+def test_feeds_written_as_folders_are_streamed(spark, feed, job, sql, tmp_path):
+    """A feed that Spark wrote is a folder of parts; a second such delivery is read after a restart."""
+    docs = spark.read.parquet(os.path.join(feed, "receipt_docs.parquet"))
+    early = "coalesce(modifyDate.`$date`, 0) < 1600000000000"
+    place = StreamPlace.under(str(tmp_path / "stream"))
+    docs.where(early).repartition(3).write.parquet(str(tmp_path / "landing" / "receipt_docs.parquet"))
+    job(spark, str(tmp_path / "landing"), place=place)
+    docs.where(f"not {early}").write.parquet(str(tmp_path / "landing" / "receipt_docs-2.parquet"))
+    assert_same_rows(job(spark, str(tmp_path / "landing"), place=place).collect(), duck_rows(sql, feed))
+
+
+@JOBS
 def test_stream_resumes_and_matches_batch(spark, feed, job, sql):
     landing = tempfile.mkdtemp(prefix="receiptlens-landing-")
     place = StreamPlace.under(tempfile.mkdtemp(prefix="receiptlens-stream-"))
