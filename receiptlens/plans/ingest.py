@@ -79,7 +79,7 @@ def _field(path: str) -> Column:
     return c
 
 
-def _as_key(c: Column, dtype: T.DataType) -> Column:
+def as_key(c: Column, dtype: T.DataType) -> Column:
     """A string that is equal exactly when the values are equal under SQL grouping.
 
     Floating zero is normalized first, because grouping treats -0.0 and 0.0 as one value.
@@ -98,7 +98,7 @@ def _profile_rows(df: DataFrame, feed: str, prefix: str) -> DataFrame:
     """
     paths = [(p, t) for p, t in leaf_paths(df.schema) if not isinstance(t, (T.ArrayType, T.MapType))]
     pairs = F.explode(
-        F.array(*[F.struct(F.lit(prefix + p).alias("p"), _as_key(_field(p), t).alias("v")) for p, t in paths])
+        F.array(*[F.struct(F.lit(prefix + p).alias("p"), as_key(_field(p), t).alias("v")) for p, t in paths])
     )
     per_value = (
         df.select(pairs.alias("kv"))
