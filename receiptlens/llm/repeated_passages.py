@@ -128,7 +128,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("indexed").alias("indexed")
     )
     shared = stored(groups.where("indexed and first < last").select("anchor", "first", "last"))
-    hits = found.select("anchor", "doc_id", "place").join(shared, "anchor")
+    # Each window holds one of its own document's blocks that was chosen; if the window repeats, so does this block.
+    hits = found.where("indexed").select("anchor", "doc_id", "place").join(shared, "anchor")
     # A window can be the source of a repeat only if a later document has its run, and a repeat only if an earlier one has.
     places = hits.groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("last") > F.col("doc_id"), F.col("place"))).alias("sources"),
