@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -375,3 +375,91 @@ def scan_burst_alerts(spark: SparkSession, place: StreamPlace) -> DataFrame:
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "receipts",
     )
+
+
+# --- users with very many receipts in one spell of activity -------------------
+
+SPELL_SCHEMA = "userId string, start_ms bigint, end_ms bigint, receipts bigint"
+DAY_MS = 86_400_000
+
+
+def _spells_function(idle_ms: int, late_ms: int, threshold: int):
+    """Per user: extend and join open spells of scans, emit those above the threshold, forget closed ones.
+
+    The state holds a user's open spells, each with its first scan, last scan and receipts. A spell is closed once the stream has passed its
+    last scan by the idle time and the lateness, since no receipt that could extend it is accepted after that.
+    """
+
+    def update(key, batches, state):
+        import json
+
+        import pandas as pd
+
+        spells = json.loads(state.get[0]) if state.exists else []
+        scans = []
+        for pdf in batches:
+            scans += pdf["scan_ms"].tolist()
+        changed = set()
+        for scan in sorted(scans):
+            near = [spell for spell in spells if spell[0] - idle_ms <= scan <= spell[1] + idle_ms]
+            joined = [min([scan] + [s[0] for s in near]), max([scan] + [s[1] for s in near]), 1 + sum(s[2] for s in near)]
+            spells = [spell for spell in spells if spell not in near] + [joined]
+            changed = {spell for spell in changed if list(spell) not in near} | {tuple(joined)}
+        now = state.getCurrentWatermarkMs()
+        spells = [spell for spell in spells if spell[1] + idle_ms + late_ms >= now]
+        if spells:
+            state.update((json.dumps(spells),))
+            state.setTimeoutTimestamp(max(now, min(spell[1] for spell in spells) + idle_ms + late_ms) + 1)
+        elif state.exists:
+            state.remove()
+        rows = [(key[0], *spell) for spell in sorted(changed) if spell[2] > threshold]
+        if rows:
+            yield pd.DataFrame(rows, columns=["userId", "start_ms", "end_ms", "receipts"])
+
+    return update
+
+
+def heavy_user_spells(raw: DataFrame, idle_days: int, late_days: int, threshold: int) -> DataFrame:
+    """Spells of activity above the threshold, each time they grow, as documents stream in by modifyDate.
+
+    Exact re-deliveries count once; they are remembered only as long as the stream has not passed them.
+    """
+    rows = normalize_receipts(raw).where("dateScanned is not null and modifyDate is not null")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    for name, date in (("scan_ms", "dateScanned"), ("modify_ms", "modifyDate")):
+        rows = rows.withColumn(name, F.timestamp_diff("MILLISECOND", epoch, F.col(date)))
+    rows = rows.where(F.col("modify_ms") - F.col("scan_ms") <= late_days * DAY_MS)
+    content = F.sha2(F.to_json(F.struct(*[f"`{name}`" for name in rows.columns])), 256)
+    rows = rows.select("userId", "scan_ms", F.timestamp_millis("modify_ms").alias("arrived"), content.alias("content"))
+    # A day's grace, so that a document as old as the newest one seen is not taken for late.
+    distinct = rows.withWatermark("arrived", "1 day").dropDuplicates(["userId", "scan_ms", "arrived", "content"])
+    return distinct.groupBy("userId").applyInPandasWithState(
+        _spells_function(idle_days * DAY_MS, late_days * DAY_MS, threshold),
+        SPELL_SCHEMA,
+        "spells string",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+
+
+def flag_heavy_users_stream(
+    raw: DataFrame, place: StreamPlace, threshold: int = 500, idle_days: int = 30, late_days: int = 90
+) -> None:
+    spells = heavy_user_spells(raw, idle_days, late_days, threshold)
+    run_to_end(spells, place.checkpoint("heavy_users"), _batch_writer(place.table("heavy_users")))
+
+
+def heavy_users(spark: SparkSession, place: StreamPlace) -> DataFrame:
+    """The latest form of every flagged spell: a spell only grows, so its earlier forms lie within it."""
+    forms = sinks.read_parts(spark, place.table("heavy_users"), SPELL_SCHEMA)
+    forms = forms.groupBy("userId", "start_ms", "end_ms").agg(F.max("receipts").alias("receipts"))
+    # Forms of one spell overlap and those of different spells don't, so a gap begins a new one.
+    before = Window.partitionBy("userId").orderBy("start_ms", F.desc("end_ms")).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max("end_ms").over(before)
+    widest = forms.withColumn("reached", reached).where("reached is null or start_ms > reached")
+    return widest.select(
+        "userId",
+        epoch_millis_to_ntz("start_ms").alias("spell_start"),
+        epoch_millis_to_ntz("end_ms").alias("spell_end"),
+        F.col("receipts").alias("transaction_count"),
+    )

@@ -19,6 +19,8 @@ from receiptlens.streaming.receipts import (
     count_daily_status_stream,
     count_monthly_brand_stream,
     daily_status_counts,
+    flag_heavy_users_stream,
+    heavy_users,
     ingest_receipt_stream,
     monthly_brand_counts,
     receipt_stream,
@@ -71,6 +73,15 @@ def stream_scan_bursts(
     return scan_burst_alerts(spark, place).where(F.col("receipts") >= threshold)
 
 
+def stream_heavy_users(
+    spark: SparkSession, feed_dir: str, place: StreamPlace | None = None, threshold: int = 500, idle_days: int = 30, late_days: int = 90
+) -> DataFrame:
+    """Users with more than ``threshold`` receipts in one spell of activity, as receipts stream in."""
+    place = place or place_for(spark, "heavy_users", feed_dir)
+    flag_heavy_users_stream(receipt_stream(spark, feed_dir), place, threshold, idle_days, late_days)
+    return heavy_users(spark, place)
+
+
 def run_stream_receipt_ingest(spark, feed_dir):
     return stream_receipt_ingest(spark, feed_dir)
 
@@ -85,3 +96,7 @@ def run_stream_daily_status_counts(spark, feed_dir):
 
 def run_stream_scan_bursts(spark, feed_dir):
     return stream_scan_bursts(spark, feed_dir)
+
+
+def run_stream_heavy_users(spark, feed_dir):
+    return stream_heavy_users(spark, feed_dir)

@@ -31,3 +31,17 @@ SELECT userId, date_trunc('hour', dateScanned) AS window_start,
 FROM receipts WHERE userId IS NOT NULL AND dateScanned IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT id) >= 10"""
 )
+
+STREAM_HEAVY_USERS_SQL = with_model(
+    """
+SELECT userId, min(dateScanned) AS spell_start, max(dateScanned) AS spell_end, count(*) AS transaction_count
+FROM (SELECT *, sum(begins) OVER (PARTITION BY userId ORDER BY dateScanned) AS spell FROM scans)
+GROUP BY userId, spell HAVING count(*) > 500""",
+    """
+scans AS (
+  SELECT userId, dateScanned,
+    CASE WHEN dateScanned <= lag(dateScanned) OVER (PARTITION BY userId ORDER BY dateScanned) + INTERVAL 30 DAY
+      THEN 0 ELSE 1 END AS begins
+  FROM receipts WHERE modifyDate <= dateScanned + INTERVAL 90 DAY
+)""",
+)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -105,3 +106,19 @@ def test_scan_bursts_with_bounded_state_keep_late_rows_within_the_bound(spark, f
     place = StreamPlace.under(tempfile.mkdtemp(prefix="receiptlens-stream-"))
     got = stream_jobs.stream_scan_bursts(spark, landing, place=place, allowed_lateness="3650 days").collect()
     assert_same_rows(got, duck_rows(stream_jobs_sql.STREAM_SCAN_BURSTS_SQL, feed))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_heavy_users_are_flagged_per_spell(spark, folder, tmp_path):
+    """Small deliveries, a restart and state that expires in between give the spells of the whole feed."""
+    docs = pq.read_table(os.path.join(feed_dir(folder), "receipt_docs.parquet"))
+    docs = docs.take(pc.sort_indices(pc.struct_field(docs["modifyDate"].combine_chunks(), "$date")))
+    sql = stream_jobs_sql.STREAM_HEAVY_USERS_SQL.replace("> 500", "> 4").replace("INTERVAL 30 DAY", "INTERVAL 6 DAY")
+    place, size = StreamPlace.under(str(tmp_path / "stream")), -(-docs.num_rows // DELIVERIES)
+    (tmp_path / "landing").mkdir()
+    for i in range(DELIVERIES):
+        pq.write_table(docs.slice(i * size, size), tmp_path / "landing" / f"receipt_docs-{i}.parquet")
+        final = stream_jobs.stream_heavy_users(spark, str(tmp_path / "landing"), place, threshold=4, idle_days=6)
+    rows = final.collect()
+    assert rows
+    assert_same_rows(rows, duck_rows(sql, feed_dir(folder)))
