@@ -41,6 +41,8 @@ CELLS, ROW = 2**27, 2**15
 HOT, SPLITS = 1_000, 256
 #: Phrases at which a hash table bursts, and at which a task sends away subtrees.
 BURST, HELD = 20_000, 1_000_000
+#: Single words from which sorting them first is faster than counting them one by one.
+MANY = 5_000
 #: Different words that a task remembers before it starts anew.
 KNOWN = 1_500_000
 #: Bytes of text that are split into words at once.
@@ -66,7 +68,12 @@ class PhraseTrie:
     def add(self, phrases: np.ndarray) -> None:
         """Count phrases given as columns: the first row holds their first words, and so on."""
         if self.table is not None:
-            self.table.update(zip(*phrases.tolist()))
+            if len(phrases) == 1 and phrases.size > MANY:
+                words, counts = np.unique(phrases[0], return_counts=True)
+                for word, count in zip(words.tolist(), counts.tolist()):
+                    self.table[word,] += count
+            else:
+                self.table.update(zip(*phrases.tolist()))
             if len(self.table) > BURST and self.levels:
                 self.burst()
         elif phrases.size:
@@ -154,9 +161,12 @@ def phrases_in(ids: np.ndarray, allowed: np.ndarray, part: int, size: int) -> np
 
 
 def sorted_runs(
-    lang: str, subtrees: Iterable[tuple[int, list[tuple[tuple[int, ...], int]]]], words: WordIds, hot: set[bytes]
+    lang: str, subtrees: Iterable[tuple[int, list[tuple[tuple[int, ...], int]]]], words: WordIds, hot: set[bytes], single: bool
 ) -> Iterator[tuple[str, bytes, int, bytes, str]]:
-    """(language, first word, split, what follows it line by line, counts) of every subtree."""
+    """(language, first word, split, what follows it line by line, counts) of every subtree.
+
+    ``single`` tells that exactly one word follows the first in all of them.
+    """
     names, hashes = words.names, words.hashes
     for first, rests in subtrees:
         runs = {0: rests}
@@ -165,7 +175,10 @@ def sorted_runs(
             for rest, count in rests:
                 runs[int(hashes[rest[0]]) % SPLITS].append((rest, count))
         for split, run in runs.items():
-            counts = {b" ".join(map(names.__getitem__, rest)): count for rest, count in run}
+            if single:
+                counts = {names[word]: count for (word,), count in run}
+            else:
+                counts = {b" ".join(map(names.__getitem__, rest)): count for rest, count in run}
             texts = sorted(counts)
             yield lang, names[first], split, b"\n".join(texts), " ".join(map(str, map(counts.__getitem__, texts)))
 
@@ -213,11 +226,11 @@ def frequent_phrases(
                 most = sum(map(len, tries.values()))
             if full or most > HELD:
                 for name, trie in tries.items():
-                    yield from sorted_runs(name, trie.shed(0 if full else len(trie) // 2), words, hot.get(name, {b"."}))
+                    yield from sorted_runs(name, trie.shed(0 if full else len(trie) // 2), words, hot.get(name, {b"."}), max(sizes) < 3)
             if full:
                 words = WordIds()
         for name, trie in tries.items():
-            yield from sorted_runs(name, trie.shed(), words, hot.get(name, {b"."}))
+            yield from sorted_runs(name, trie.shed(), words, hot.get(name, {b"."}), max(sizes) < 3)
         for name, total in totals.items():
             yield name, b".", 0, b"", str(total)
 

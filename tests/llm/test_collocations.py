@@ -55,9 +55,9 @@ def made_up_rows():
     return rows
 
 
-@pytest.mark.parametrize("limits", [(20_000, 1_000_000, 1_500_000), (5, 40, 10)], ids=["roomy", "always bursting"])
+@pytest.mark.parametrize("limits", [(20_000, 1_000_000, 1_500_000, 5_000), (5, 40, 10, 2)], ids=["roomy", "always bursting"])
 def test_equals_plain_counting(spark, monkeypatch, limits):
-    for name, value in zip(("BURST", "HELD", "KNOWN"), limits):
+    for name, value in zip(("BURST", "HELD", "KNOWN", "MANY"), limits):
         monkeypatch.setattr(module, name, value)
     monkeypatch.setattr(module, "TOGETHER", 2_000)
     rows = made_up_rows()
