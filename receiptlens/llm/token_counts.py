@@ -5,9 +5,12 @@ vocabulary piece holds a blank after another character (checked on loading), so
 their lengths add up to the text's length. Lengths come from two tiers: a small table of the
 corpus's frequent pre-tokens, sent to every task, and a cache in each task that
 encodes what the table lacks. Pre-tokens are never shuffled; each task reports only
-a fixed number of its most frequent ones.
+a fixed number of its most frequent ones. Pre-tokens of more than ``LONGEST`` characters,
+such as whole texts in scripts without blanks, are encoded where they stand and enter
+neither tier, so both are bounded in bytes as well as in entries.
 
-Null texts count as empty: no bytes and no tokens.
+Null texts count as empty: no bytes and no tokens. Every row is counted by itself, so
+repeated rows and rows without an id give a row each.
 """
 
 from __future__ import annotations
@@ -28,6 +31,10 @@ MODEL = "piece_bpe_32k.model"
 LIMIT = 4096
 #: Sizes of the frequent table, of each task's share in it, and of the caches, in pre-tokens.
 FREQUENT, REPORTED, CACHED = 16_384, 4096, 400_000
+#: Characters of the longest pre-token that is remembered.
+LONGEST = 48
+#: Characters of the texts that one call of the encoder serves, about.
+TOGETHER = 1_000_000
 BLANK = "▁"
 #: A single blank at the very end stays with the word before it, as no text encodes to one blank.
 UNITS = re.compile(rf"[ {BLANK}]+[^ {BLANK}]*(?:[ {BLANK}]\Z)?")
@@ -40,6 +47,19 @@ def pre_tokens(text: str) -> list[str]:
     return text.split(" ")
 
 
+def grouped(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in groups of about ``TOGETHER`` characters, or one longer text; nulls are empty."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size >= TOGETHER:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def load_model(model: bytes) -> sentencepiece.SentencePieceProcessor:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     pieces = map(processor.id_to_piece, range(processor.get_piece_size()))
@@ -54,8 +74,8 @@ def frequent_lengths(docs: DataFrame, model: bytes) -> dict[str, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                seen.update(pre_tokens(text))
+            for text in batch["text"]:
+                seen.update(word for word in pre_tokens(text.as_py()) if len(word) <= LONGEST)
                 if len(seen) > CACHED:
                     seen = Counter(dict(seen.most_common(CACHED // 4)))
         words, counts = zip(*seen.most_common(REPORTED)) if seen else ((), ())
@@ -75,11 +95,14 @@ def token_count(text: Column, model: bytes, frequent: dict[str, int]) -> Column:
         if not state:
             state.update(model=load_model(model), lengths=dict(frequent))
         totals = []
-        for value in texts.to_pylist():
-            words, lengths = pre_tokens(value or ""), state["lengths"]
-            missing = [word for word in set(words) if word not in lengths]
+        for group in grouped(texts):
+            lengths, parts = state["lengths"], list(map(pre_tokens, group))
+            missing = list({word for words in parts for word in words if word not in lengths})
             lengths.update(zip(missing, map(len, state["model"].encode(missing, num_threads=1))))
-            totals.append(sum(map(lengths.__getitem__, words)))
+            totals.extend(sum(map(lengths.__getitem__, words)) for words in parts)
+            for word in missing:
+                if len(word) > LONGEST:
+                    del lengths[word]
             if len(lengths) > CACHED:
                 state["lengths"] = dict(frequent)
         return pa.array(totals, pa.int64())
