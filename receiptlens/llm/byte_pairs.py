@@ -6,7 +6,8 @@ it ends where white space follows another character. No pre-token crosses such
 a place and none before it looks beyond it, so all tokens outside the window
 are final. Decoding joins the bytes of halves in the same way.
 
-Null texts count as empty and have no tokens.
+Null texts count as empty and have no tokens. Every row is coded by itself, so repeated
+rows and rows without an id give a row each.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A place that separates pre-tokens whatever else the text holds.
 SEAM = re.compile(r"(?<=\S)[ \n]")
-LEAF = 4096
+#: Characters of a leaf; most documents are longer.
+LEAF = 512
 WINDOW = 32
 #: Documents in a batch of results.
 TOGETHER = 256
