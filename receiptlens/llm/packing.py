@@ -3,12 +3,13 @@
 Each task tokenizes its documents and packs the pieces as they come: a piece
 goes to the open sequence that it fills best, found in a bitset of free space,
 and when too many sequences are open the fullest one is closed. Sequences still
-open when a task ends are taken apart and packed again together with those of
-other tasks, so that dividing the work costs next to no space.
+open when a task ends are taken apart and packed again in the same way together with
+those of other tasks, so that dividing the work costs next to no space. A closed sequence
+leaves its task at once, so a task never holds more than its open ones.
 
 A document is its token ids followed by one end id. Longer documents are cut so
 that all pieces but the first are full. Null texts count as empty: one end id.
-Rows are packed one by one, so repeated rows take space each.
+Rows are packed one by one, so repeated rows and rows without an id take space each.
 """
 
 from __future__ import annotations
@@ -143,11 +144,11 @@ def pack_documents(
 
     def second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in PIECE.split(", ")]
-        pieces = [row for batch in batches for row in zip(*(batch[name].to_pylist() for name in names))]
-        pieces.sort(key=lambda piece: (-piece[3], piece[4], piece[0] or 0, piece[1]))
-        bins = OpenSequences(length, len(pieces), TaskContext.get().partitionId() << 32 | 1 << 62)
-        closed = [sequence for piece in pieces for sequence in bins.add(piece[3], piece)]
-        yield to_batch([*closed, *bins.rest()], True)
+        bins = OpenSequences(length, most_open, TaskContext.get().partitionId() << 32 | 1 << 62)
+        for batch in batches:
+            pieces = zip(*(batch[name].to_pylist() for name in names))
+            yield to_batch((sequence for piece in pieces for sequence in bins.add(piece[3], piece)), True)
+        yield to_batch(bins.rest(), True)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     placed = stored(rows.mapInArrow(first_pass, PLACED))
