@@ -14,7 +14,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duck_rows, feed_dir
 
-PLAN_MODULES = ("business", "checks", "analytics", "attribution", "jobs", "ingest", "baskets", "catalog", "products", "repairs")
+PLAN_MODULES = ("business", "checks", "analytics", "attribution", "jobs", "ingest", "baskets", "catalog", "prices", "products", "repairs")
 FOLDERS = ("sf0.001", "odd")
 
 
