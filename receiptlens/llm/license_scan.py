@@ -1,12 +1,12 @@
 """License notices in documents, found by how well a known notice helps to compress them.
 
-The words around every cue, such as "license", are compressed with each known
-notice that they may hold as a zstandard dictionary. Notices are ranked by the bytes they save and
-compared with the passage word by word in that order. The one with the fewest
-differing words, the longest of several, is reported with its place, if they are few enough.
+A block of words around every cue, such as "license", is compressed with each known notice as a zstandard
+raw dictionary. Notices are ranked by the bytes they save, and the first in that order whose wording
+is confirmed wins. Names must stand in the block word by word, after words such as "licensed under". Of a
+longer text up to a tenth of the words may differ, but never a version or a word that names the license.
 
 Null and empty texts hold no notice. A text may hold several, each reported
-once; repeated documents are reported each.
+once; repeated documents are reported each, and missing ids stay null. Time grows in proportion to the text.
 """
 
 from __future__ import annotations
@@ -19,153 +19,154 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
+from receiptlens.llm.license_texts import NAMES, TEXTS
 from receiptlens.llm.text import raw_texts, read_table
 
-#: Names by which notices call each license, by SPDX identifier.
-NAMES = {
-    "MIT": ("MIT License",),
-    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0", "Apache-2.0"),
-    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "BSD-2-Clause"),
-    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause"),
-    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0", "MPL-2.0"),
-    "CC0-1.0": ("CC0 1.0", "CC0-1.0", "Creative Commons Zero v1.0 Universal"),
-}
-for family, title, versions in (
-    ("GPL", "GNU General Public License", ("2.0", "3.0")),
-    ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
-    ("AGPL", "GNU Affero General Public License", ("3.0",)),
-):
-    for version in versions:
-        for short in dict.fromkeys((version, version.removesuffix(".0"))):
-            NAMES[f"{family}-{version}"] = NAMES.get(f"{family}-{version}", ()) + (
-                f"{title}, version {short}", f"{title} v{short}", f"{title} {short}", f"version {short} of the {title}",
-                f"GNU {family}v{short}", f"{family}v{short}", f"{family} v{short}", f"{family} version {short}", f"{family}-{short}",
-            )
-for kind, title in (
-    ("BY", "Attribution"),
-    ("BY-SA", "Attribution-ShareAlike"),
-    ("BY-NC", "Attribution-NonCommercial"),
-    ("BY-ND", "Attribution-NoDerivatives"),
-    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-):
-    NAMES[f"CC-{kind}-4.0"] = (f"CC {kind} 4.0", f"CC-{kind}-4.0", f"Creative Commons {title} 4.0")
-#: Short notices; each takes every name.
-FORMS = tuple(f"{verb}under {the}{{}}" for verb in ("", "Licensed ", "Released ", "Distributed ") for the in ("", "the ", "a "))
-FORMS += ("under the terms of the {}", "This work is licensed under the {}")
-GNU_HEADER = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
-#: Wording of common license notices, by SPDX identifier.
-NOTICES = (
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
-    ("GPL-2.0", GNU_HEADER.format("", "2")),
-    ("GPL-3.0", GNU_HEADER.format("", "3")),
-    ("LGPL-2.1", GNU_HEADER.format("Lesser ", "2.1")),
-    ("LGPL-3.0", GNU_HEADER.format("Lesser ", "3")),
-    ("AGPL-3.0", GNU_HEADER.format("Affero ", "3")),
-    *((license, form.format(name)) for license, names in NAMES.items() for name in names for form in FORMS),
-    *(
-        (license, f"SPDX-License-Identifier: {license}{end}")
-        for license in NAMES
-        for end in (("", "-only", "-or-later", "+") if "GPL" in license else ("",))
-    ),
+#: Every short notice holds one of these near its license's name, in lower case.
+CUE = re.compile(
+    rb"licen[sc]e|gpl|cc[ -]by|cc0|creative commons|under\s+(?:the\s+|an?\s+)?(?:apache|bsd|mpl|epl|boost|mozilla|eclipse|gnu)"
 )
-#: Every notice holds one of these, in lower case.
-CUES = (
-    b"license", b"licence", b"permission is hereby", b"redistribution and use", b"public domain",
-    b"under apache", b"under the apache", b"under bsd", b"under the bsd", b"under mpl", b"under the mpl",
-    b"gpl", b"cc by", b"cc-by", b"cc0", b"creative commons",
+#: Every longer text starts with one of these.
+OPENING = re.compile(
+    rb"permission\s+(?:is|to)\s|redistribution\s+and\s+use|this\s+is\s+free\s+and|this\s+source\s+code\s+form|this\s+work\s+is\s+dedicated"
+    rb"|under\s+the\s+terms\s+of\s+the\s+gnu"
 )
-#: Share of a notice's words that may differ.
-DIFFERENCE = 0.15
-WORD, DIGIT = re.compile(rb"\S+"), re.compile(rb"\d")
+#: What stands before the name of a license in a notice.
+LEAD = re.compile(
+    rb"(?:^| )((?:(?:this work is )?(?:licensed|released|distributed|available) )?under (?:the terms (?:and conditions )?of )?(?:(?:the|an?) )?)$"
+)
+#: Share of a longer text's words that may differ.
+DIFFERENCE = 0.1
+#: A word of these kinds makes another license of a GNU license, so it may not be added.
+KINDS = frozenset((b"lesser", b"library", b"affero"))
+#: Bytes on either side of a cue that hold the words before the name and the name.
+REACH = 120
+WORD, SPACE, DIGIT = re.compile(rb"(?<!\S)\S+"), re.compile(rb"\s"), re.compile(rb"\d")
+NEVER = 1 << 20
 FOUND = "doc_id long, license string, start long, end long, n_different int"
 
 
 def plain_word(raw: bytes) -> bytes:
-    return raw.lower().strip(b".,;:()\"'")
+    return raw.lower().strip(b".,;:()\"'").replace(b"licence", b"license")
+
+
+def plain_words(text: str) -> list[bytes]:
+    return [plain_word(word) for word in text.encode().split()]
+
+
+class Template:
+    """A known notice, ready to serve as a dictionary."""
 
+    def __init__(self, license: str, words: list[bytes]):
+        self.license, self.words, self.text = license, words, b" ".join(words)
+        known = zstandard.ZstdCompressionDict(self.text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.compressor = zstandard.ZstdCompressor(level=3, dict_data=known)
+        naming = {word for name in NAMES.get(license, ()) for word in plain_words(name)}
+        self.fixed = [word in naming or DIGIT.search(word) is not None and len(word) > 1 for word in words]
 
-def closest_span(notice: list[bytes], passage: list[bytes]) -> tuple[int, int, int]:
-    """(differences, first word, end word) of the part of the passage nearest to the notice."""
-    costs, starts = [0] * (len(passage) + 1), list(range(len(passage) + 1))
-    for row, word in enumerate(notice, 1):
-        before, before_starts = costs, starts
-        costs, starts = [row], [0]
-        for column, other in enumerate(passage, 1):
-            cost, start = min(
-                (before[column - 1] + (word != other), before_starts[column - 1]),
-                (before[column] + 1, before_starts[column]),
-                (costs[-1] + 1, starts[-1]),
-            )
-            costs.append(cost)
-            starts.append(start)
-    end = int(np.argmin(costs))
-    return costs[end], starts[end], end
+    def differences(self, passage: list[bytes]) -> tuple[int, int]:
+        """(words that differ, words taken) where the start of the passage comes closest to the template."""
+        added = np.cumsum([0] + [NEVER if word in KINDS else 1 for word in passage])
+        places: dict[bytes, np.ndarray] = {}
+        costs = added.copy()
+        for word, fixed in zip(self.words, self.fixed):
+            if word not in places:
+                places[word] = np.fromiter((other != word for other in passage), np.int64, len(passage))
+            change = NEVER if fixed else 1
+            after = costs + change
+            np.minimum(after[1:], costs[:-1] + places[word] * change, out=after[1:])
+            # Words that only the passage has: the best cost before them and one for each.
+            costs = np.minimum.accumulate(after - added) + added
+        end = int(np.argmin(costs))
+        return int(costs[end]), end
 
 
-def compressed_size(block: bytes, notice: list[bytes]) -> int:
-    """Bytes that the block takes when compressed with the notice as a dictionary."""
-    known = zstandard.ZstdCompressionDict(b" ".join(notice), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return len(zstandard.ZstdCompressor(level=3, dict_data=known).compress(block))
+def ranked(block: bytes, templates: list[Template]) -> list[tuple[int, Template]]:
+    """(bytes the block takes with the template as a dictionary, template), the best first; ties go to the shorter text."""
+    sizes = [(len(template.compressor.compress(block)), len(template.text), n) for n, template in enumerate(templates)]
+    return [(size, templates[n]) for size, _, n in sorted(sizes)]
 
 
 class NoticeFinder:
-    def __init__(self, notices: tuple[tuple[str, str], ...] = NOTICES):
-        self.notices = [(name, list(map(plain_word, text.encode().split()))) for name, text in notices]
-        self.reach = 2 * max(len(text.encode()) for _, text in notices)
-        self.words = [frozenset(words) for _, words in self.notices]
-        self.versions = [frozenset(filter(DIGIT.search, words)) for words in self.words]
+    def __init__(self, names: dict[str, tuple[str, ...]] = NAMES, texts: tuple[tuple[str, str], ...] = TEXTS):
+        self.names = [Template(license, plain_words(name)) for license, known in names.items() for name in known]
+        self.tags = [
+            Template(license, plain_words(f"SPDX-License-Identifier: {license}{end}"))
+            for license in names
+            for end in (("", "-only", "-or-later", "+") if "GPL" in license else ("",))
+        ]
+        self.texts = [Template(license, plain_words(text)) for license, text in texts]
+        self.plain = zstandard.ZstdCompressor(level=3)
+        self.alone = {template.text: len(self.plain.compress(template.text)) for template in self.texts}
+        self.longest = max(len(template.text) for template in self.texts)
 
     def find(self, raw: bytes) -> Iterator[tuple[str, int, int, int]]:
         """(license, start, end, differing words) of each notice; places are byte offsets."""
-        lower, done, after = raw.lower(), 0, 0
-        while cues := [at for cue in CUES if (at := lower.find(cue, after)) >= 0]:
-            cue = min(cues)
-            # Whole words around the cue, on either side as many bytes as the longest notice may take.
-            words = [
-                place.span()
-                for place in WORD.finditer(raw, max(done, cue - self.reach), cue + self.reach)
-            ]
-            passage = [plain_word(raw[start:end]) for start, end in words]
-            found = self.match(passage)
-            # The first notice counts; those behind it are found by the search that goes on at its end.
-            while found and (earlier := self.match(passage[: found[1]])):
-                found = earlier
-            after = cue + 1
-            # A notice at the end of the passage may go on behind it, and has a cue of its own.
-            if found and (found[2] < len(words) or words[found[1]][0] <= cue or cue + self.reach >= len(raw)):
-                name, first, end, different = found
-                yield name, words[first][0], words[end - 1][1], different
-                done = words[end - 1][1]
-                after = max(after, done)
-
-    def match(self, passage: list[bytes]) -> tuple[str, int, int, int] | None:
-        """The notice that the passage holds, the place of its words and how many differ."""
-        block, present = b" ".join(passage), frozenset(passage)
-        # A notice of another version is another license, so words with digits may not differ.
-        possible = [
-            notice
-            for notice, words, versions in zip(self.notices, self.words, self.versions)
-            if versions <= present and len(words - present) <= DIFFERENCE * len(notice[1])
-        ]
-        best, longest = None, 0
-        for name, notice in sorted(possible, key=lambda notice: compressed_size(block, notice[1])):
-            if best and best[3] == 0 and len(notice) <= longest:
+        lower = raw.lower()
+        cues = sorted([(at.start(), False) for at in OPENING.finditer(lower)] + [(at.start(), True) for at in CUE.finditer(lower)])
+        done = searched = 0
+        for cue, short in cues:
+            if cue < (max(done, searched) if short else done):
                 continue
-            different, first, end = closest_span(notice, passage)
-            if different <= DIFFERENCE * len(notice) and (best is None or (different, -len(notice)) < (best[3], -longest)):
-                best, longest = (name, first, end, different), len(notice)
-        return best
-
-
-def find_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
+            # A block of short notices may reach back, but not into the notice before.
+            start, reach = (max(done, cue - REACH), REACH * 2) if short else (cue, self.longest * 5 // 4)
+            end = SPACE.search(raw, min(cue + reach, len(raw)), cue + reach + REACH)
+            places = [word.span() for word in WORD.finditer(raw, start, end.start() if end else cue + reach + REACH)]
+            words = [plain_word(raw[first:last]) for first, last in places]
+            found = self.short_notice(words) if short else self.long_notice(words)
+            if short:
+                # Whatever has its cue this near lies in the block as a whole.
+                searched = cue + REACH
+                found = found if found and places[found[1]][0] < searched else None
+            if found:
+                license, first, last, different = found
+                yield license, places[first][0], places[last - 1][1], different
+                done = searched = places[last - 1][1]
+
+    def long_notice(self, words: list[bytes]) -> tuple[str, int, int, int] | None:
+        """The longer text that the words start with."""
+        block = b" ".join(words)
+        size = len(self.plain.compress(block))
+        for with_template, template in ranked(block, self.texts):
+            # A text that is there saves most of what it takes by itself.
+            if 2 * (size - with_template) < self.alone[template.text]:
+                continue
+            different, end = template.differences(words)
+            if different <= DIFFERENCE * len(template.words):
+                return template.license, 0, end, different
+        return None
+
+    def short_notice(self, words: list[bytes]) -> tuple[str, int, int, int] | None:
+        """The first notice among the words that names a license."""
+        found = None
+        while words and (b"under" in words or b"spdx-license-identifier" in words):
+            block = b" ".join(words)
+            winner = next(filter(None, (self.named(block, template) for _, template in ranked(block, self.names + self.tags))), None)
+            if winner is None:
+                break
+            found, words = winner, words[: winner[1]]
+        return found
+
+    def named(self, block: bytes, template: Template) -> tuple[str, int, int, int] | None:
+        """The place of the template's words in the block; a name counts only where a notice leads to it."""
+        padded, at = b" " + block + b" ", -1
+        while (at := padded.find(b" " + template.text + b" ", at + 1)) >= 0:
+            start = at
+            if template.words[0] != b"spdx-license-identifier":
+                lead = LEAD.search(block[:at])
+                if lead is None:
+                    continue
+                start = lead.start(1)
+            first = block[:start].count(b" ")
+            return template.license, first, block[:at].count(b" ") + len(template.words), 0
+        return None
+
+
+def find_notices(docs: DataFrame) -> DataFrame:
     """One row per notice found: doc_id, license, its byte range in the text and the differing words."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = NoticeFinder(notices)
+        finder = NoticeFinder()
         for batch in batches:
             texts = zip(batch["doc_id"].to_pylist(), raw_texts(batch["text"]))
             rows = [(doc_id, *found) for doc_id, raw in texts for found in finder.find(raw)]
