@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from receiptlens.llm.text import joined_batches, raw_texts, read_table, rolling_hashes, scramble, stored, word_hashes
+from receiptlens.llm.text import DIFFERENCES, joined_batches, raw_texts, read_table, rolling_hashes, scramble, stored, word_hashes
 
 WINDOW, BLOCK = 50, 5
 #: Blocks that any window holds in a row, wherever it starts.
@@ -135,8 +135,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.col("last") > F.col("doc_id"), F.col("place"))).alias("sources"),
         F.collect_set(F.when(F.col("first") < F.col("doc_id"), F.col("place"))).alias("repeats"),
     )
-    windows = stored(windows_around(texts.join(places, "doc_id")))
-    first = stored(windows.where("source").groupBy("window", "check").agg(F.min("doc_id").alias("first")))
+    windows = stored(windows_around(texts.join(places, "doc_id")), DIFFERENCES)
+    first = stored(windows.where("source").groupBy("window", "check").agg(F.min("doc_id").alias("first")), DIFFERENCES)
     later = windows.where("repeat").join(first, ["window", "check"]).where("doc_id > first")
     return later.groupBy("doc_id").agg(F.array_sort(F.collect_set("start")).alias("starts"))
 

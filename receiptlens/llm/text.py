@@ -21,13 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(rows: DataFrame) -> DataFrame:
+#: For tables of hashes and places, which hardly repeat: differences between rows take less room than a dictionary.
+DIFFERENCES = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
+
+def stored(rows: DataFrame, encoding: dict[str, str] | None = None) -> DataFrame:
     """The rows, written to the shared checkpoint folder and read back.
 
     Later steps then neither repeat the work nor depend on the executors that did it.
     """
     path = f"{checkpoint_dir(rows.sparkSession)}/rows-{uuid.uuid4()}"
-    rows.write.option("compression", "zstd").parquet(path)
+    rows.write.option("compression", "zstd").options(**(encoding or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
