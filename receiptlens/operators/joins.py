@@ -2,35 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The brand catalog is a bounded dimension (thousands of rows at any scale);
-# beyond this many rows the join falls back to a shuffle join with AQE skew handling.
+# beyond this many rows or bytes the join falls back to a shuffle join with AQE skew handling.
 DEFAULT_BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+
+
+def _bytes_of(field: T.StructField) -> Column:
+    """About the bytes that a value takes in a row: eight, and the text of a value that has no fixed size."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        value = F.to_json(F.struct(value))
+    elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.lit(8)
+    return F.lit(8) + F.coalesce(F.octet_length(value), F.lit(0))
+
+
+def fits_broadcast(df: DataFrame, row_limit: int, byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether ``df`` has at most so many rows and bytes, both measured in one pass."""
+    size = sum(map(_bytes_of, df.schema.fields), F.lit(0).cast("long"))
+    rows, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return rows <= row_limit and total <= byte_limit
 
 
 def broadcast_if_bounded(df: DataFrame, row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it has at most ``row_limit`` rows.
+    """Mark ``df`` for broadcast only after measuring that it has at most ``row_limit`` rows and few enough bytes.
 
-    The count runs over the (small) side itself. Beyond the limit the plan is
+    The measurement runs over the (small) side itself. Beyond the limit the plan is
     left to the optimizer: a sort-merge join, split by AQE when a key is hot.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= row_limit else df
+    return F.broadcast(df) if fits_broadcast(df, row_limit) else df
 
 
 def broadcast_parts_if_bounded(
     source: DataFrame, *parts: DataFrame, row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT
 ) -> tuple[DataFrame, ...]:
-    """Mark each of ``parts`` for broadcast after a single row count of ``source``.
+    """Mark each of ``parts`` for broadcast after a single measurement of ``source``.
 
     Every part must be a filter, projection or distinct of ``source``, so none
-    has more rows than ``source`` and one count bounds them all; this saves a
-    counting job per part. Beyond the limit the parts are left to the optimizer.
+    has more rows or bytes than ``source`` and one measurement bounds them all; this saves a
+    job per part. Beyond the limit the parts are left to the optimizer.
     """
-    n = source.count()
-    return tuple(F.broadcast(p) if n <= row_limit else p for p in parts)
+    fits = fits_broadcast(source, row_limit)
+    return tuple(F.broadcast(p) if fits else p for p in parts)
 
 
 def stored_lookup(lookup: DataFrame) -> DataFrame:

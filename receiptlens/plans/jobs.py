@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptlens.functions.columns import CANONICAL_STATUSES, epoch_millis_to_ntz, month_start
-from receiptlens.operators.joins import stored_lookup
+from receiptlens.functions.columns import CANONICAL_STATUSES, epoch_millis_to_ntz, month_start, unwrap_oid
+from receiptlens.operators.joins import null_safe_join, stored_lookup
 from receiptlens.operators.model import (
     ReceiptModel,
     build_receipt_items,
@@ -270,7 +270,9 @@ def load_receipt_batches(
         in_window = ms.isNull() if first is None else (ms >= first) & (ms < first + batch_days * DAY_MS)
         batch_docs = receipt_docs.where(in_window)
         if part not in done_items:
-            seen = sinks.read_parts(spark, items_dir, item_schema)
+            # Equal lines share their receipt id, so only lines of this batch's receipts can be repeats.
+            ids = batch_docs.select(unwrap_oid("_id").alias("receiptId"))
+            seen = null_safe_join(sinks.read_parts(spark, items_dir, item_schema), ids, ["receiptId"], "left_semi")
             sinks.append_part(build_receipt_items(batch_docs).subtract(seen), items_dir, part)
         if part not in done_receipts:
             # Equal receipts share their modifyDate, so only rows of the same window can be repeats.

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 
 from receiptlens.functions.columns import ean_check_digit_ok, is_branded, parse_decimal, strip_ws, unwrap_date
-from receiptlens.operators.joins import anti_join, broadcast_if_bounded, broadcast_parts_if_bounded, semi_join
+from receiptlens.operators.joins import anti_join, broadcast_if_bounded, broadcast_parts_if_bounded, fits_broadcast, semi_join
 from receiptlens.operators.model import build_receipt_items, build_users
 from receiptlens.operators.normalize import dedup_rows
 from receiptlens.operators.sessions import sessions, sliding_window_peaks
@@ -137,3 +137,9 @@ def test_broadcast_parts_follow_one_count_of_the_source(spark):
     assert all(hinted(p) for p in broadcast_parts_if_bounded(source, evens, ids, row_limit=10))
     kept = broadcast_parts_if_bounded(source, evens, ids, row_limit=9)
     assert kept[0] is evens and kept[1] is ids
+
+
+def test_broadcast_size_counts_bytes_too(spark):
+    rows = spark.createDataFrame([("é" * 500, 1.0, ["x" * 100]), (None, None, None)], "name string, price double, tags array<string>")
+    assert fits_broadcast(rows, 2, 2000) and fits_broadcast(rows.limit(0), 0, 0)
+    assert not fits_broadcast(rows, 1, 2000) and not fits_broadcast(rows, 2, 1000)
