@@ -9,7 +9,7 @@ stop writes a second attempt that readers ignore, so no row is lost or
 repeated. Outputs are read back with ``read_parts``.
 
 State lives in Spark's state store and grows with the data (every distinct
-receipt row, or one small record per receipt id); on a cluster the RocksDB
+receipt row, or the few fields a count needs of each version); on a cluster the RocksDB
 state store provider keeps it off the JVM heap. Keys are receipt ids or
 (user, clock hour) pairs, so the hot user never lands in one state partition.
 """
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -114,69 +114,35 @@ def streamed_table(spark: SparkSession, place: StreamPlace, name: str, schema: T
     return sinks.read_parts(spark, place.table(name), schema)
 
 
-# --- distinct receipts per brand code and scan month ------------------------
-
-PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("month", T.DateType()),
-        T.StructField("brand_code", T.StringType()),
-    ]
-)
-PAIR_STATE = T.StructType(
-    [
-        T.StructField("months", T.StringType()),
-        T.StructField("codes", T.StringType()),
-    ]
-)
+# --- what is known of a receipt, before and after a micro-batch --------------
 
 
-def _new_pairs_function():
-    """Per receipt id: emit each (scan month, brand code) pair the first time it forms.
+def receipt_versions_seen(docs: DataFrame, *fields: str) -> DataFrame:
+    """Per receipt id in a micro-batch: all ``versions`` of the fields so far, and the ``earlier`` ones among them.
 
-    The batch question pairs every scan month of any version of a receipt with
-    every branded code on any of its versions, so the state keeps the months
-    and codes seen so far for the id and only new combinations are emitted.
-    Built in a closure so executors need nothing beyond pandas to run it.
+    The state holds each version with the time of the micro-batch that brought
+    it. Spark keeps that time in the checkpoint, so a batch that runs again
+    after a stop gives the same rows. To be written in update mode.
     """
+    version = F.struct("arrived", *fields)
+    seen = docs.withColumn("arrived", F.current_timestamp()).groupBy("receiptId").agg(F.collect_set(version).alias("seen"))
 
-    def new_pairs(key, batches, state):
-        import json
+    def values(versions: Column) -> Column:
+        return F.transform(versions, lambda v: F.struct(*[v.getField(name).alias(name) for name in fields]))
 
-        import pandas as pd
+    earlier = F.filter("seen", lambda v: v.getField("arrived") != F.current_timestamp())
+    return seen.select("receiptId", values(F.col("seen")).alias("versions"), values(earlier).alias("earlier"))
 
-        if state.exists:
-            months_json, codes_json = state.get
-            months, codes = set(json.loads(months_json)), set(json.loads(codes_json))
-        else:
-            months, codes = set(), set()
-        new_months, new_codes = set(), set()
-        for pdf in batches:
-            for m in pdf["month"].dropna():
-                iso = m.isoformat()
-                if iso not in months:
-                    new_months.add(iso)
-            for arr in pdf["codes"].dropna():
-                for c in arr:
-                    if c not in codes:
-                        new_codes.add(c)
-        pairs = [(m, c) for m in new_months for c in codes | new_codes]
-        pairs += [(m, c) for m in months for c in new_codes]
-        months |= new_months
-        codes |= new_codes
-        state.update((json.dumps(sorted(months)), json.dumps(sorted(codes))))
-        if pairs:
-            yield pd.DataFrame(
-                {
-                    "month": pd.to_datetime([p[0] for p in pairs]).date,
-                    "brand_code": [p[1] for p in pairs],
-                }
-            )
-
-    return new_pairs
 
+# --- distinct receipts per brand code and scan month ------------------------
 
 def monthly_brand_pairs(raw: DataFrame) -> DataFrame:
-    """New (month, brand_code) pairs per receipt as documents stream in."""
+    """New (month, brand_code) pairs per receipt as documents stream in.
+
+    The batch question pairs every scan month of any version of a receipt with
+    every branded code on any of its versions, so a pair is new unless both its
+    month and its code arrived before.
+    """
     lines = F.coalesce(F.col("rewardsReceiptItemList"), F.array())
     codes = F.array_distinct(
         F.filter(F.transform(lines, lambda l: l.getField("brandCode")), lambda c: is_branded(c))
@@ -186,8 +152,20 @@ def monthly_brand_pairs(raw: DataFrame) -> DataFrame:
         month_start(unwrap_date("dateScanned")).alias("month"),
         codes.alias("codes"),
     )
-    return docs.groupBy("receiptId").applyInPandasWithState(
-        _new_pairs_function(), PAIR_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.NoTimeout
+
+    def months_of(versions: str) -> Column:
+        return F.array_compact(F.array_distinct(F.col(versions).getField("month")))
+
+    def codes_of(versions: str) -> Column:
+        return F.array_distinct(F.flatten(F.col(versions).getField("codes")))
+
+    known = [months_of("earlier").alias("months"), codes_of("earlier").alias("known_codes")]
+    by_month = receipt_versions_seen(docs, "month", "codes").select(
+        F.explode(months_of("versions")).alias("month"), codes_of("versions").alias("codes"), *known
+    )
+    pairs = by_month.select("month", F.explode("codes").alias("brand_code"), "months", "known_codes")
+    return pairs.where("not (array_contains(months, month) and array_contains(known_codes, brand_code))").select(
+        "month", "brand_code"
     )
 
 
@@ -197,15 +175,19 @@ def count_monthly_brand_stream(raw: DataFrame, place: StreamPlace) -> None:
     def increments(batch: DataFrame) -> DataFrame:
         return batch.groupBy("month", "brand_code").agg(F.count(F.lit(1)).alias("receipt_count"))
 
-    pairs = monthly_brand_pairs(raw)
-    run_to_end(pairs, place.checkpoint("monthly_brand"), _batch_writer(place.table("monthly_brand"), increments))
+    run_to_end(
+        monthly_brand_pairs(raw),
+        place.checkpoint("monthly_brand_counts"),
+        _batch_writer(place.table("monthly_brand_counts"), increments),
+        output_mode="update",
+    )
 
 
 MONTHLY_BRAND_SCHEMA = "month date, brand_code string, receipt_count bigint"
 
 
 def monthly_brand_counts(spark: SparkSession, place: StreamPlace) -> DataFrame:
-    parts = sinks.read_parts(spark, place.table("monthly_brand"), MONTHLY_BRAND_SCHEMA)
+    parts = sinks.read_parts(spark, place.table("monthly_brand_counts"), MONTHLY_BRAND_SCHEMA)
     return parts.groupBy("month", "brand_code").agg(
         F.sum("receipt_count").cast("bigint").alias("receipt_count")
     )

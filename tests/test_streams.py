@@ -17,7 +17,7 @@ import pytest
 from receiptlens.plans import analytics_sql, business_sql
 from receiptlens.sources import sinks
 from receiptlens.streaming import stream_jobs, stream_jobs_sql
-from receiptlens.streaming.receipts import StreamPlace, receipt_stream
+from receiptlens.streaming.receipts import StreamPlace, monthly_brand_pairs, receipt_stream
 from tests.compare import assert_same_rows, duck_rows, feed_dir
 
 DELIVERIES = 4
@@ -83,6 +83,33 @@ def test_status_counts_follow_newer_versions(spark, feed):
     assert total == len(ids)
 
 
+@pytest.mark.parametrize("changes", [monthly_brand_pairs])
+def test_receipts_are_followed_without_a_python_call_each(spark, feed, changes, capsys):
+    changes(receipt_stream(spark, feed)).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_later_versions_change_counts_across_batches(spark, tmp_path):
+    """Made-up versions of one receipt: its month, codes and status arrive in different deliveries, one of them twice."""
+    codes = "array<struct<brandCode:string>>"
+    schema = f"_id struct<`$oid`:string>, modifyDate struct<`$date`:bigint>, dateScanned struct<`$date`:bigint>, rewardsReceiptStatus string, rewardsReceiptItemList {codes}"
+    day = 86_400_000
+    first = (("r",), (1,), None, "SUBMITTED", [("A",)])
+    versions = [first, (("r",), (2,), (day,), "FINISHED", [("B",), ("None",)]), first, (("r",), (3,), (40 * day,), None, None)]
+    expected_pairs = [set(), {(1, "A"), (1, "B")}, {(1, "A"), (1, "B")}, {(1, "A"), (1, "B"), (2, "A"), (2, "B")}]
+    expected_status = [(None, "SUBMITTED"), ("1970-01-02", "FINISHED"), ("1970-01-02", "FINISHED"), ("1970-02-10", None)]
+    landing, place = str(tmp_path / "landing"), StreamPlace.under(str(tmp_path / "stream"))
+    for i, version in enumerate(versions):
+        spark.createDataFrame([version], schema).write.parquet(f"{landing}/receipt_docs-{i}.parquet")
+        pairs = stream_jobs.stream_monthly_brand_counts(spark, landing, place).collect()
+        assert {(row.month.month, row.brand_code) for row in pairs} == expected_pairs[i]
+        assert all(row.receipt_count == 1 for row in pairs)
+        (status,) = stream_jobs.stream_daily_status_counts(spark, landing, place).collect()
+        assert (status.scan_date and str(status.scan_date), status.rewards_receipt_status) == expected_status[i]
+        assert status.receipts == 1
+
+
 def test_replayed_batch_is_ignored(spark, tmp_path):
     table = str(tmp_path / "t")
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
