@@ -195,88 +195,38 @@ def monthly_brand_counts(spark: SparkSession, place: StreamPlace) -> DataFrame:
 
 # --- receipts by scan day and current status --------------------------------
 
-STATUS_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("scan_ms", T.LongType()),
-        T.StructField("rewards_receipt_status", T.StringType()),
-        T.StructField("delta", T.LongType()),
-    ]
-)
-CURRENT_STATE = T.StructType(
-    [
-        T.StructField("modify_ms", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("scan_ms", T.LongType()),
-    ]
-)
-
-
-def _status_moves_function():
-    """Per receipt id: keep the current version's ordering fields, emit group moves.
+def status_moves(raw: DataFrame) -> DataFrame:
+    """Per receipt whose group changes: -1 on the group it leaves, if any, and +1 on the one it joins.
 
     The current version has the latest modifyDate, then the greatest status
-    (byte order), then the greatest dateScanned, a null losing each time.
-    Versions still tied share scan day and status, so these three fields
-    decide the group. A move is -1 on the old group and +1 on the new one.
+    (byte order), then the greatest dateScanned, a null losing each time, which
+    is how Spark orders structs. Versions still tied share scan day and status.
     """
-
-    def moves(key, batches, state):
-        import pandas as pd
-
-        def rank(v):
-            mod, status, scan = v
-            return (
-                mod is not None, mod if mod is not None else 0,
-                status is not None, status.encode("utf-8") if status is not None else b"",
-                scan is not None, scan if scan is not None else 0,
-            )
-
-        def clean(x):
-            return None if x is None or (isinstance(x, float) and x != x) or x is pd.NA else x
-
-        old = tuple(state.get) if state.exists else None
-        best = old
-        for pdf in batches:
-            for mod, status, scan in zip(pdf["modify_ms"], pdf["status"], pdf["scan_ms"]):
-                v = (
-                    None if clean(mod) is None else int(mod),
-                    clean(status),
-                    None if clean(scan) is None else int(scan),
-                )
-                if best is None or rank(v) > rank(best):
-                    best = v
-        if best == old:
-            return
-        state.update(best)
-        rows = []
-        if old is not None and (old[2], old[1]) != (best[2], best[1]):
-            rows.append((old[2], old[1], -1))
-            rows.append((best[2], best[1], 1))
-        elif old is None:
-            rows.append((best[2], best[1], 1))
-        if rows:
-            yield pd.DataFrame(
-                {
-                    "scan_ms": pd.array([r[0] for r in rows], dtype="Int64"),
-                    "rewards_receipt_status": [r[1] for r in rows],
-                    "delta": [r[2] for r in rows],
-                }
-            )
-
-    return moves
-
-
-def status_moves(raw: DataFrame) -> DataFrame:
     docs = raw.select(
         unwrap_oid("_id").alias("receiptId"),
         F.col("modifyDate").getField("$date").alias("modify_ms"),
         F.col("rewardsReceiptStatus").alias("status"),
         F.col("dateScanned").getField("$date").alias("scan_ms"),
     )
-    return docs.groupBy("receiptId").applyInPandasWithState(
-        _status_moves_function(), STATUS_DELTA_SCHEMA, CURRENT_STATE, "append", GroupStateTimeout.NoTimeout
+    current = receipt_versions_seen(docs, "modify_ms", "status", "scan_ms").select(
+        F.array_max("earlier").alias("old"), F.array_max("versions").alias("new")
     )
 
+    def move(version: str, delta: int) -> Column:
+        fields = F.col(version)
+        return F.struct(
+            fields.getField("scan_ms").alias("scan_ms"),
+            fields.getField("status").alias("rewards_receipt_status"),
+            F.lit(delta).cast("long").alias("delta"),
+        )
+
+    joins = F.array(move("new", 1))
+    moves = F.when(F.col("old").isNull(), joins).when(
+        ~(F.struct("old.scan_ms", "old.status").eqNullSafe(F.struct("new.scan_ms", "new.status"))),
+        F.array(move("old", -1), move("new", 1)),
+    )
+    return current.select(F.inline(moves))
+
 
 def count_daily_status_stream(raw: DataFrame, place: StreamPlace) -> None:
     def increments(batch: DataFrame) -> DataFrame:
@@ -285,14 +235,19 @@ def count_daily_status_stream(raw: DataFrame, place: StreamPlace) -> None:
             .agg(F.sum("delta").cast("bigint").alias("receipts"))
         )
 
-    run_to_end(status_moves(raw), place.checkpoint("daily_status"), _batch_writer(place.table("daily_status"), increments))
+    run_to_end(
+        status_moves(raw),
+        place.checkpoint("daily_status_counts"),
+        _batch_writer(place.table("daily_status_counts"), increments),
+        output_mode="update",
+    )
 
 
 DAILY_STATUS_SCHEMA = "scan_date date, rewards_receipt_status string, receipts bigint"
 
 
 def daily_status_counts(spark: SparkSession, place: StreamPlace) -> DataFrame:
-    parts = sinks.read_parts(spark, place.table("daily_status"), DAILY_STATUS_SCHEMA)
+    parts = sinks.read_parts(spark, place.table("daily_status_counts"), DAILY_STATUS_SCHEMA)
     summed = parts.groupBy("scan_date", "rewards_receipt_status").agg(
         F.sum("receipts").cast("bigint").alias("receipts")
     )

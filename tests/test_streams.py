@@ -17,7 +17,7 @@ import pytest
 from receiptlens.plans import analytics_sql, business_sql
 from receiptlens.sources import sinks
 from receiptlens.streaming import stream_jobs, stream_jobs_sql
-from receiptlens.streaming.receipts import StreamPlace, monthly_brand_pairs, receipt_stream
+from receiptlens.streaming.receipts import StreamPlace, monthly_brand_pairs, receipt_stream, status_moves
 from tests.compare import assert_same_rows, duck_rows, feed_dir
 
 DELIVERIES = 4
@@ -83,7 +83,7 @@ def test_status_counts_follow_newer_versions(spark, feed):
     assert total == len(ids)
 
 
-@pytest.mark.parametrize("changes", [monthly_brand_pairs])
+@pytest.mark.parametrize("changes", [monthly_brand_pairs, status_moves])
 def test_receipts_are_followed_without_a_python_call_each(spark, feed, changes, capsys):
     changes(receipt_stream(spark, feed)).explain()
     plan = capsys.readouterr().out
