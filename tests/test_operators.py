@@ -12,6 +12,7 @@ from receiptlens.operators.model import build_receipt_items, build_users
 from receiptlens.operators.normalize import dedup_rows
 from receiptlens.operators.sessions import sessions, sliding_window_peaks
 from receiptlens.operators.versions import latest_receipt_versions, merge_versions
+from receiptlens.plans.checks import dq_items_without_receipt
 from receiptlens.sources.feeds import RECEIPT_DOC_SCHEMA, USER_DOC_SCHEMA
 
 
@@ -143,3 +144,12 @@ def test_broadcast_size_counts_bytes_too(spark):
     rows = spark.createDataFrame([("é" * 500, 1.0, ["x" * 100]), (None, None, None)], "name string, price double, tags array<string>")
     assert fits_broadcast(rows, 2, 2000) and fits_broadcast(rows.limit(0), 0, 0)
     assert not fits_broadcast(rows, 1, 2000) and not fits_broadcast(rows, 2, 1000)
+
+
+def test_equal_lines_without_receipt_count_once(spark):
+    # made-up lines: two equal ones and a third of a missing receipt, one without an id, and one with its receipt
+    lines = [("gone", "a"), ("gone", "a"), ("gone", "b"), (None, "a"), ("here", "a")]
+    items = spark.createDataFrame(lines, "receiptId string, barcode string")
+    receipts = spark.createDataFrame([("here",), ("other",), (None,)], "id string")
+    found = [row.receiptId for row in dq_items_without_receipt(items, receipts).collect()]
+    assert sorted(found, key=str) == [None, "gone", "gone"]
