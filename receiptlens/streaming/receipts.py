@@ -8,7 +8,7 @@ micro-batch id (``sources.sinks.append_part``): a batch that runs again after a
 stop writes a second attempt that readers ignore, so no row is lost or
 repeated. Outputs are read back with ``read_parts``.
 
-State lives in Spark's state store and grows with the data (every distinct
+State lives in Spark's state store (that of heavy users in tables) and grows with the data (every distinct
 receipt row, or the few fields a count needs of each version); on a cluster the RocksDB
 state store provider keeps it off the JVM heap. Keys are receipt ids or
 (user, clock hour) pairs, so the hot user never lands in one state partition.
@@ -21,10 +21,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from receiptlens.functions.columns import epoch_millis_to_ntz, is_branded, month_start, unwrap_date, unwrap_oid
-from receiptlens.operators.model import explode_receipt_items, normalize_receipts
+from receiptlens.functions.columns import epoch_millis_to_ntz, is_branded, month_start, parse_decimal, unwrap_date, unwrap_oid
+from receiptlens.operators.model import RECEIPT_DATE_FIELDS, explode_receipt_items, normalize_receipts
+from receiptlens.operators.normalize import replace_columns, rows_not_in
 from receiptlens.sources import sinks
 from receiptlens.sources.feeds import RECEIPT_DOC_SCHEMA, merge_declared
 
@@ -316,85 +316,81 @@ def scan_burst_alerts(spark: SparkSession, place: StreamPlace) -> DataFrame:
 
 # --- users with very many receipts in one spell of activity -------------------
 
-SPELL_SCHEMA = "userId string, start_ms bigint, end_ms bigint, receipts bigint"
+SPELL_SCHEMA = "userId string, start_ms bigint, end_ms bigint, receipts bigint, open boolean"
+SCAN_SCHEMA = "userId string, scan_ms bigint, modify_ms bigint, content binary"
 DAY_MS = 86_400_000
 
 
-def _spells_function(idle_ms: int, late_ms: int, threshold: int):
-    """Per user: extend and join open spells of scans, emit those above the threshold, forget closed ones.
+def accepted_scans(docs: DataFrame, late_days: int) -> DataFrame:
+    """One row per document that came within ``late_days`` of its scan; ``content`` is a digest of its receipts row."""
+    # Dates stay milliseconds, which are equal exactly if the dates are.
+    fields = {date: F.col(date).getField("$date") for date in RECEIPT_DATE_FIELDS}
+    rows = replace_columns(docs.drop("rewardsReceiptItemList"), {**fields, "_id": unwrap_oid("_id"), "totalSpent": parse_decimal("totalSpent")})
+    rows = rows.where(F.col("modifyDate") - F.col("dateScanned") <= late_days * DAY_MS)
+    content = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    return rows.select("userId", F.col("dateScanned").alias("scan_ms"), F.col("modifyDate").alias("modify_ms"), content.alias("content"))
 
-    The state holds a user's open spells, each with its first scan, last scan and receipts. A spell is closed once the stream has passed its
-    last scan by the idle time and the lateness, since no receipt that could extend it is accepted after that.
-    """
 
-    def update(key, batches, state):
-        import json
-
-        import pandas as pd
-
-        spells = json.loads(state.get[0]) if state.exists else []
-        scans = []
-        for pdf in batches:
-            scans += pdf["scan_ms"].tolist()
-        changed = set()
-        for scan in sorted(scans):
-            near = [spell for spell in spells if spell[0] - idle_ms <= scan <= spell[1] + idle_ms]
-            joined = [min([scan] + [s[0] for s in near]), max([scan] + [s[1] for s in near]), 1 + sum(s[2] for s in near)]
-            spells = [spell for spell in spells if spell not in near] + [joined]
-            changed = {spell for spell in changed if list(spell) not in near} | {tuple(joined)}
-        now = state.getCurrentWatermarkMs()
-        spells = [spell for spell in spells if spell[1] + idle_ms + late_ms >= now]
-        if spells:
-            state.update((json.dumps(spells),))
-            state.setTimeoutTimestamp(max(now, min(spell[1] for spell in spells) + idle_ms + late_ms) + 1)
-        elif state.exists:
-            state.remove()
-        rows = [(key[0], *spell) for spell in sorted(changed) if spell[2] > threshold]
-        if rows:
-            yield pd.DataFrame(rows, columns=["userId", "start_ms", "end_ms", "receipts"])
-
-    return update
-
-
-def heavy_user_spells(raw: DataFrame, idle_days: int, late_days: int, threshold: int) -> DataFrame:
-    """Spells of activity above the threshold, each time they grow, as documents stream in by modifyDate.
-
-    Exact re-deliveries count once; they are remembered only as long as the stream has not passed them.
-    """
-    rows = normalize_receipts(raw).where("dateScanned is not null and modifyDate is not null")
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    for name, date in (("scan_ms", "dateScanned"), ("modify_ms", "modifyDate")):
-        rows = rows.withColumn(name, F.timestamp_diff("MILLISECOND", epoch, F.col(date)))
-    rows = rows.where(F.col("modify_ms") - F.col("scan_ms") <= late_days * DAY_MS)
-    content = F.sha2(F.to_json(F.struct(*[f"`{name}`" for name in rows.columns])), 256)
-    rows = rows.select("userId", "scan_ms", F.timestamp_millis("modify_ms").alias("arrived"), content.alias("content"))
-    # A day's grace, so that a document as old as the newest one seen is not taken for late.
-    distinct = rows.withWatermark("arrived", "1 day").dropDuplicates(["userId", "scan_ms", "arrived", "content"])
-    return distinct.groupBy("userId").applyInPandasWithState(
-        _spells_function(idle_days * DAY_MS, late_days * DAY_MS, threshold),
-        SPELL_SCHEMA,
-        "spells string",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+def merged_spells(parts: DataFrame, idle_ms: int) -> DataFrame:
+    """Per user: (start_ms, end_ms, receipts) of parts of spells, joined where at most the idle time lies between them."""
+    by_start = Window.partitionBy("userId").orderBy("start_ms")
+    reached = F.max("end_ms").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("start_ms") - F.col("reached") <= idle_ms, 0).otherwise(1)
+    rows = parts.withColumn("reached", reached).withColumn("begins", begins)
+    rows = rows.withColumn("spell", F.sum("begins").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    return rows.groupBy("userId", "spell").agg(
+        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("receipts").alias("receipts")
+    ).drop("spell")
+
+
+def _state_before(spark: SparkSession, table_dir: str, part: str, schema: str) -> DataFrame:
+    """What the micro-batch before ``part`` left in a table; empty if there was none."""
+    earlier = {name: path for name, path in sinks.committed_parts(spark, table_dir).items() if name < part}
+    return spark.read.schema(schema).parquet(earlier[max(earlier)]) if earlier else spark.createDataFrame([], schema)
 
 
 def flag_heavy_users_stream(
     raw: DataFrame, place: StreamPlace, threshold: int = 500, idle_days: int = 30, late_days: int = 90
 ) -> None:
-    spells = heavy_user_spells(raw, idle_days, late_days, threshold)
-    run_to_end(spells, place.checkpoint("heavy_users"), _batch_writer(place.table("heavy_users")))
-
-
-def heavy_users(spark: SparkSession, place: StreamPlace) -> DataFrame:
-    """The latest form of every flagged spell: a spell only grows, so its earlier forms lie within it."""
-    forms = sinks.read_parts(spark, place.table("heavy_users"), SPELL_SCHEMA)
-    forms = forms.groupBy("userId", "start_ms", "end_ms").agg(F.max("receipts").alias("receipts"))
-    # Forms of one spell overlap and those of different spells don't, so a gap begins a new one.
-    before = Window.partitionBy("userId").orderBy("start_ms", F.desc("end_ms")).rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.max("end_ms").over(before)
-    widest = forms.withColumn("reached", reached).where("reached is null or start_ms > reached")
-    return widest.select(
+    """Follow every user's spells of activity as documents stream in by modifyDate.
+
+    Each micro-batch writes the spells that are still open and, once, those above the threshold that closed. A spell
+    is closed when the stream has passed its last scan by the idle time and the lateness, since no receipt that could
+    extend it is accepted after that. Exact re-deliveries count once; receipts are remembered for a day of the
+    stream, and older ones are not accepted. Both tables are Spark's own rows, so no state is held in memory.
+    """
+    idle_ms = idle_days * DAY_MS
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, part = batch.sparkSession, f"batch-{batch_id:012d}"
+        seen = _state_before(spark, place.table("heavy_users_recent"), part, SCAN_SCHEMA)
+        spells = _state_before(spark, place.table("heavy_users"), part, SPELL_SCHEMA).where("open").drop("open")
+        scans = accepted_scans(batch, late_days)
+        passed = seen.agg(F.max("modify_ms")).first()[0]
+        if passed is not None:
+            scans = scans.where(F.col("modify_ms") > passed - DAY_MS)
+        newest = max((ms for ms in (passed, scans.agg(F.max("modify_ms")).first()[0]) if ms is not None), default=0)
+        recent = seen.unionByName(scans).where(F.col("modify_ms") > newest - DAY_MS)
+        sinks.append_part(recent.distinct(), place.table("heavy_users_recent"), part)
+
+        # Scans of one slot are never further apart than the idle time, so few rows per user are left to merge.
+        slot = F.floor(F.col("scan_ms") / idle_ms)
+        slots = rows_not_in(scans, seen).groupBy("userId", slot.alias("slot")).agg(
+            F.min("scan_ms").alias("start_ms"), F.max("scan_ms").alias("end_ms"), F.count(F.lit(1)).alias("receipts")
+        )
+        is_open = F.col("end_ms") + idle_ms + late_days * DAY_MS >= newest - DAY_MS
+        merged = merged_spells(slots.drop("slot").unionByName(spells), idle_ms).withColumn("open", is_open)
+        sinks.append_part(merged.where(F.col("open") | (F.col("receipts") > threshold)), place.table("heavy_users"), part)
+
+    run_to_end(raw, place.checkpoint("heavy_users"), write)
+
+
+def heavy_users(spark: SparkSession, place: StreamPlace, threshold: int = 500) -> DataFrame:
+    """Closed spells above the threshold, and those open after the last micro-batch."""
+    closed = sinks.read_parts(spark, place.table("heavy_users"), SPELL_SCHEMA).where("not open")
+    # No part has a name after this one.
+    spells = closed.unionByName(_state_before(spark, place.table("heavy_users"), "batch-~", SPELL_SCHEMA).where("open"))
+    return spells.where(F.col("receipts") > threshold).select(
         "userId",
         epoch_millis_to_ntz("start_ms").alias("spell_start"),
         epoch_millis_to_ntz("end_ms").alias("spell_end"),

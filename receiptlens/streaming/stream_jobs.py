@@ -79,7 +79,7 @@ def stream_heavy_users(
     """Users with more than ``threshold`` receipts in one spell of activity, as receipts stream in."""
     place = place or place_for(spark, "heavy_users", feed_dir)
     flag_heavy_users_stream(receipt_stream(spark, feed_dir), place, threshold, idle_days, late_days)
-    return heavy_users(spark, place)
+    return heavy_users(spark, place, threshold)
 
 
 def run_stream_receipt_ingest(spark, feed_dir):

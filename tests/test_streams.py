@@ -17,7 +17,7 @@ import pytest
 from receiptlens.plans import analytics_sql, business_sql
 from receiptlens.sources import sinks
 from receiptlens.streaming import stream_jobs, stream_jobs_sql
-from receiptlens.streaming.receipts import StreamPlace, monthly_brand_pairs, receipt_stream, status_moves
+from receiptlens.streaming.receipts import StreamPlace, accepted_scans, merged_spells, monthly_brand_pairs, receipt_stream, status_moves
 from tests.compare import assert_same_rows, duck_rows, feed_dir
 
 DELIVERIES = 4
@@ -149,3 +149,28 @@ def test_heavy_users_are_flagged_per_spell(spark, folder, tmp_path):
     rows = final.collect()
     assert rows
     assert_same_rows(rows, duck_rows(sql, feed_dir(folder)))
+
+
+def test_spells_join_over_the_idle_time_without_a_python_call_each(spark, feed, capsys):
+    """Made-up spells: a gap of exactly the idle time joins, a longer one does not, and users without an id are a group."""
+    parts = [("a", 0, 5, 2), ("a", 15, 20, 1), ("a", 31, 31, 4), (None, 3, 3, 1), (None, 1, 9, 2)]
+    spells = merged_spells(spark.createDataFrame(parts, "userId string, start_ms long, end_ms long, receipts long"), 10)
+    assert {tuple(row) for row in spells.collect()} == {("a", 0, 20, 3), ("a", 31, 31, 4), (None, 1, 9, 3)}
+    accepted_scans(spark.read.parquet(os.path.join(feed, "receipt_docs.parquet")), 90).explain()
+    spells.explain()
+    plans = capsys.readouterr().out
+    assert "Python" not in plans and "Pandas" not in plans
+
+
+def test_closed_spells_and_old_receipts_are_forgotten(spark, tmp_path):
+    """Made-up receipts of two users, two hundred days apart, the later one delivered twice."""
+    schema = "_id struct<`$oid`:string>, userId string, modifyDate struct<`$date`:bigint>, dateScanned struct<`$date`:bigint>"
+    day, place = 86_400_000, StreamPlace.under(str(tmp_path / "stream"))
+    for i, (user, when) in enumerate([("early", 1), ("late", 201), ("late", 201)]):
+        rows = [((f"{user}{k}",), user, (when * day,), (when * day,)) for k in range(3)]
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "landing" / f"receipt_docs-{i}.parquet"))
+        found = stream_jobs.stream_heavy_users(spark, str(tmp_path / "landing"), place, threshold=2)
+    assert {(row.userId, row.transaction_count) for row in found.collect()} == {("early", 3), ("late", 3)}
+    last = {name: spark.read.parquet(path) for name in ("heavy_users", "heavy_users_recent")
+            for path in [sinks.committed_parts(spark, place.table(name))["batch-000000000002"]]}
+    assert {row.userId for table in last.values() for row in table.collect()} == {"late"}
