@@ -38,6 +38,14 @@ def test_load_adds_documents_that_arrive_in_a_committed_window(spark, receipt_do
     assert same_rows(jobs.sinks.read_parts(spark, f"{root}/receiptItems", items.schema), items)
 
 
+def test_a_batch_is_compared_only_with_receipts_that_came_before(spark, receipt_docs):
+    """Of two made-up deliveries that share one receipt, only this one is looked up among the loaded lines."""
+    ids = [row.id for row in receipt_docs.select("_id.$oid").toDF("id").distinct().orderBy("id").limit(3).collect()]
+    first, second = (receipt_docs.where(F.col("_id.$oid").isin(part)) for part in (ids[:2], ids[1:]))
+    again = jobs.receipts_loaded_before(second, build_receipts(first)).collect()
+    assert again == spark.createDataFrame([(ids[1],)], "id string").select(F.xxhash64("id").alias("id_hash")).collect()
+
+
 def test_lines_keep_fields_that_no_schema_declares(spark, tmp_path):
     """Two made-up lines that differ only in an undeclared field stay two lines."""
     path = tmp_path / "receipts.json"
