@@ -66,13 +66,14 @@ def erase_users(m: ReceiptModel, requests: DataFrame, root: str) -> DataFrame:
     result has (userId, user_rows, receipt_rows, item_rows) for every request. Earlier versions of the model and
     the feeds themselves still hold these users; whoever keeps that storage must remove them there.
     """
-    asked = stored_lookup(requests.where("userId is not null").select("userId").distinct())
+    # Broadcast where they are few enough, since otherwise every join moves all receipts and lines.
+    asked = broadcast_if_bounded(stored_lookup(requests.where("userId is not null").select("userId").distinct()))
     asked_ids = asked.select(F.col("userId").alias("id"))
     # Repeated headers don't matter here, so owners are read without the de-duplication of whole rows.
     owners = m.rows_or_tables()[0].select(F.col("id").alias("receiptId"), "userId").distinct()
     kept_ids = owners.join(asked, "userId", "left_anti").select("receiptId")
     gone = owners.join(asked, "userId", "left_semi").join(kept_ids, "receiptId", "left_anti").checkpoint()
-    gone_ids = stored_lookup(gone.select("receiptId").distinct())
+    gone_ids = broadcast_if_bounded(stored_lookup(gone.select("receiptId").distinct()))
     cleaned = ReceiptModel(
         users=m.users.join(asked_ids, "id", "left_anti"),
         brands=m.brands,

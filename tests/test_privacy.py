@@ -63,3 +63,15 @@ def test_lines_stay_while_another_user_has_a_receipt_of_their_id(spark, tmp_path
     assert sorted(map(tuple, gone)) == [("u1", 1, 3, 4), ("u3", 1, 1, 2)]
     left = read_published_model(spark, str(tmp_path)).items.select("receiptId").distinct().collect()
     assert sorted(row.receiptId for row in left) == ["r1", "r4"]
+
+
+def test_erasure_does_not_move_lines_to_find_those_that_stay(spark, tmp_path, capsys):
+    """With few requests, counting what went needs no join that sorts all receipts and lines."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        m = ReceiptModel.from_dir(spark, feed_dir("odd"))
+        erase_users(m, m.users.select(F.col("id").alias("userId")).limit(1), str(tmp_path)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert capsys.readouterr().out.count("BroadcastHashJoin") >= 3
