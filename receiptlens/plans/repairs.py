@@ -79,28 +79,27 @@ def line_content(lines: Column) -> Column:
         ),
     )
     known = F.filter(pairs, lambda pair: pair.getField("barcode").isNotNull() | pair.getField("price").isNotNull())
-    return F.when(F.size(known) > 0, F.to_json(F.array_sort(F.array_distinct(known))))
+    return F.nullif(F.to_json(F.sort_array(F.array_distinct(known))), F.lit("[]"))
 
 
 def repeated_paper_receipts(receipt_docs: DataFrame) -> DataFrame:
     """Ids under which the same paper receipt was submitted, with the first of them.
 
     Documents show the same paper receipt if purchase time, total and the set of lines agree. Groups are
-    told apart by a digest of these, so their lines aren't shuffled.
+    told apart by a digest of these, so their lines aren't shuffled. The digests are stored, since taking them
+    is most of the work and later steps would repeat it.
     """
-    content = line_content(F.col("rewardsReceiptItemList"))
+    shown = (unwrap_date("purchaseDate").cast("string"), parse_decimal("totalSpent").cast("string"))
+    # Null if any of the three is missing.
+    paper = F.concat(shown[0], F.lit("|"), shown[1], F.lit("|"), line_content(F.col("rewardsReceiptItemList")))
     docs = receipt_docs.select(
         unwrap_oid("_id").alias("id"),
         "userId",
         unwrap_date("dateScanned").alias("scanned"),
-        F.when(
-            content.isNotNull(),
-            F.sha2(F.concat_ws("|", unwrap_date("purchaseDate").cast("string"), parse_decimal("totalSpent").cast("string"), content), 256),
-        ).alias("paper"),
-        unwrap_date("purchaseDate").alias("purchased"),
-        parse_decimal("totalSpent").alias("total"),
-    )
-    docs = docs.where("paper is not null and purchased is not null and total is not null")
+        F.unhex(F.sha2(paper, 256)).alias("paper"),
+    ).checkpoint()
+    several = docs.where("paper is not null").groupBy("paper").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    docs = docs.join(stored_lookup(several.select("paper")), "paper", "left_semi")
     first = F.min(F.struct(F.col("scanned").isNull(), "scanned", "id")).getField("id")
     groups = docs.groupBy("paper").agg(
         first.alias("original_id"), F.count_distinct("id").alias("receipts"), F.count_distinct("userId").alias("users")

@@ -127,3 +127,10 @@ def test_json_lines_keep_unknown_fields_and_fail_on_malformed_lines(spark, tmp_p
     write_lines(tmp_path, "brand_docs", [{"_id": {"$oid": "b"}}, '{"_id": {"$oid": '])
     with pytest.raises(Exception, match="(?i)malformed"):
         load_json_lines_feeds(spark, paths, str(tmp_path / "other"))
+
+
+def test_papers_are_digested_once(spark, capsys):
+    """What follows reads the stored digests, not the lines again."""
+    rows = [receipt(spark, number, [("1", "2.50")]) for number in ("a", "b")]
+    repeated_paper_receipts(spark.createDataFrame(rows, RECEIPT_DOC_SCHEMA)).explain(True)
+    assert "rewardsReceiptItemList" not in capsys.readouterr().out
