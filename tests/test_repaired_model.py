@@ -10,6 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from receiptlens.operators.model import ReceiptModel
+from receiptlens.plans.attribution import receipt_items_enriched
 from receiptlens.plans.jobs import load_json_lines_feeds, read_published_model
 from receiptlens.plans.products import fill_missing_brand_codes, learn_brand_terms, predict_brand_codes
 from receiptlens.plans.repairs import complete_missing_parents, repeated_paper_receipts, stand_in_parents
@@ -134,3 +135,12 @@ def test_papers_are_digested_once(spark, capsys):
     rows = [receipt(spark, number, [("1", "2.50")]) for number in ("a", "b")]
     repeated_paper_receipts(spark.createDataFrame(rows, RECEIPT_DOC_SCHEMA)).explain(True)
     assert "rewardsReceiptItemList" not in capsys.readouterr().out
+
+
+def test_lines_are_enriched_after_users_are_looked_up_per_receipt(spark, capsys):
+    """The user lookup joins receipts, so no line is moved for it."""
+    m = ReceiptModel.from_dir(spark, feed_dir("odd"))
+    receipt_items_enriched(m.items, m.receipts, m.brands, m.users).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert "__uid" in joins[-1]
