@@ -183,7 +183,9 @@ def receipt_rejection_model(
     m: ReceiptModel, model_dir: str | None = None
 ) -> DataFrame:
     """Held-out receipts with their label and predicted rejection probability."""
-    features = scan_time_features(labelled_receipts(m.receipts), m.receipts, m.items, m.brands, m.users).checkpoint()
+    # One version counts per id, so exact duplicates of receipts needn't be dropped first.
+    receipts = m.rows_or_tables()[0]
+    features = scan_time_features(labelled_receipts(receipts), receipts, m.items, m.brands, m.users).checkpoint()
     model = train_rejection_model(features, model_dir)
     return score_receipts(model, features.where(is_test_id()))
 
