@@ -145,6 +145,10 @@ def unit_list(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.uint64), *units]).view(np.int64))
 
 
+# Exploding the lists must not make Spark take the units of all texts first, to filter out empty lists before a join.
+unit_list = unit_list.asNondeterministic()
+
+
 def beside(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """The pairs with both documents' value, as ``one`` and ``other``."""
     left, right = values.toDF("src", "one"), values.toDF("dst", "other")

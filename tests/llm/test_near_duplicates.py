@@ -30,3 +30,19 @@ def test_repeats_count_in_close_calls_too(spark):
     text = words("a", 400)
     # The repeated passage adds 140 runs that the other text holds only once: 396 of 536 are common.
     assert classes_of(spark, [" ".join(text), " ".join(text + text[:140])]) == {0: 0, 1: 1}
+
+
+def test_only_texts_of_open_bands_are_split_into_units(spark, monkeypatch):
+    plans = []
+
+    def stored(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows.localCheckpoint()
+
+    monkeypatch.setattr(near_duplicates, "stored", stored)
+    docs = spark.createDataFrame([(i, " ".join(words("a", 20 + i))) for i in range(4)], "doc_id long, text string")
+    open_docs = spark.createDataFrame([(1, 1), (2, 2)], "doc_id long, class_id long")
+    pairs = near_duplicates.across_classes(open_docs, docs, 0.8)
+    assert {tuple(row) for row in pairs.distinct().collect()} == {(1, 2)}
+    # Once, after the join: a second time would be before it, for every text of the corpus.
+    assert sum(plan.count("ArrowEvalPython") for plan in plans) == 1
